@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from logsift.functions.requests import server_of
 from logsift.operators import analytics as an
 from logsift.operators import lines as ln
+from logsift.operators import sketches as sk
 from logsift.operators import validation as va
-from logsift.operators.parse import parse_request_date, parse_numeric_fields, parse_requests
+from logsift.operators.parse import parse_numeric_fields, parse_request_date, parse_requests
+from logsift.operators.quantiles import approx_quantiles, nearest_rank_quantiles
 from logsift.plans.layout import access_lines, log_files
 
 
@@ -216,3 +218,29 @@ def top_clients_per_server(spark: SparkSession, tables_dir: str) -> DataFrame:
         "server", server_of(F.col("log_file"))
     )
     return an.top_clients_per_server(requests)
+
+
+# --- quantiles and bounded-memory estimates ---------------------------------------
+
+
+def response_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile of response size, with n."""
+    return nearest_rank_quantiles(_requests(spark, tables_dir), "response_size")
+
+
+def approx_response_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of response size, with exact n."""
+    return approx_quantiles(_requests(spark, tables_dir), "response_size")
+
+
+def approx_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sk.approx_distinct_clients(_requests(spark, tables_dir, dedupe=False))
+
+
+def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sk.approx_distinct_clients_per_day(_requests(spark, tables_dir))
+
+
+def approx_top_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the six most requested non-asset endpoints, from a frequent-items sketch."""
+    return sk.approx_top_counts(an.exclude_static_assets(_requests(spark, tables_dir)), "endpoint", 6)
