@@ -37,10 +37,12 @@ def token_count(value: Column | str) -> Column:
     """Number of single-space-separated tokens, empty ones included.
 
     Counted as spaces + 1 without building the token array, so the validity
-    filter stays a cheap string scan. A NULL line counts as 0 tokens.
+    filter stays a cheap byte scan (a space is one byte in UTF-8, so the
+    byte lengths differ by exactly the number of spaces). A NULL line counts
+    as 0 tokens.
     """
     v = _c(value)
-    spaces = F.length(v) - F.length(F.replace(v, F.lit(" "), F.lit("")))
+    spaces = F.octet_length(v) - F.octet_length(F.replace(v, F.lit(" "), F.lit("")))
     return F.coalesce(spaces + 1, F.lit(0)).cast("int")
 
 

@@ -58,6 +58,30 @@ def parse_requests(
     return parsed.dropDuplicates(["line_id"]) if dedupe else parsed
 
 
+def parse_lines(lines: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line, valid or not: line_id, valid, the request fields, then `keep` columns.
+
+    The request fields are NULL for lines with fewer than ten tokens. Copies
+    are not removed; use `.distinct()` (copies are identical rows) or
+    dropDuplicates(["line_id"]) on the columns that are still needed.
+    """
+    valid = tk.is_valid_line("value")
+    stamp = tk.drop_first_char(tk.token(F.col("_t"), tk.DATE_TOKEN))
+    return lines.select(
+        "line_id", *keep, valid.alias("valid"), F.when(valid, tk.leading_tokens("value")).alias("_t")
+    ).select(
+        "line_id",
+        "valid",
+        tk.token(F.col("_t"), tk.CLIENT_IP_TOKEN).alias("client_ip"),
+        tk.log_date(stamp).alias("timestamp"),
+        tk.drop_first_char(tk.token(F.col("_t"), tk.METHOD_TOKEN)).alias("method"),
+        tk.token(F.col("_t"), tk.ENDPOINT_TOKEN).alias("endpoint"),
+        tk.unsigned_bigint(tk.token(F.col("_t"), tk.STATUS_TOKEN)).alias("status_code"),
+        tk.unsigned_bigint(tk.token(F.col("_t"), tk.SIZE_TOKEN)).alias("response_size"),
+        *[F.col(c) for c in keep],
+    )
+
+
 def parse_numeric_fields(lines: DataFrame) -> DataFrame:
     """line_id, status_code, response_size of every valid line."""
     return parse_requests(lines).select("line_id", "status_code", "response_size")
