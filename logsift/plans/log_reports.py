@@ -18,7 +18,7 @@ from logsift.operators import sketches as sk
 from logsift.operators import validation as va
 from logsift.operators.parse import parse_numeric_fields, parse_request_date, parse_requests
 from logsift.operators.quantiles import approx_quantiles, nearest_rank_quantiles
-from logsift.plans.layout import access_lines, log_files
+from logsift.plans.layout import access_lines, loaded_requests, log_files
 
 
 def _requests(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -244,3 +244,11 @@ def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> Dat
 def approx_top_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the six most requested non-asset endpoints, from a frequent-items sketch."""
     return sk.approx_top_counts(an.exclude_static_assets(_requests(spark, tables_dir)), "endpoint", 6)
+
+
+# --- the loaded request table -------------------------------------------------------
+
+
+def loaded_table_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date of the loaded request table (every row counts): rows, clients, bytes, errors."""
+    return an.daily_traffic_summary(loaded_requests(spark, tables_dir))

@@ -328,3 +328,11 @@ SELECT n.n,
   (SELECT v FROM ordered WHERE pos = CAST(ceil(n.n * 0.99) AS BIGINT)) AS p99
 FROM n
 """
+
+LOADED_TABLE_PER_DAY = r"""
+SELECT "timestamp", count(*) AS requests, count(DISTINCT client_ip) AS distinct_clients,
+       CAST(sum(response_size) AS BIGINT) AS total_bytes,
+       count(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS server_errors
+FROM loaded_requests GROUP BY 1
+"""
