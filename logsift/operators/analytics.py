@@ -137,14 +137,16 @@ def _weekday_cols():
     ]
 
 
+def _small_sorted(df: DataFrame, *order) -> DataFrame:
+    """Order a result with a fixed small number of rows (at most eight weekday
+    groups) inside one partition, without the sampling job of a global sort."""
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def client_errors_by_weekday(requests: DataFrame) -> DataFrame:
     """Client errors per weekday present, weekday ascending with the NULL-date group first."""
-    return (
-        client_errors(requests)
-        .groupBy(*_weekday_cols())
-        .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.col("day_of_week").asc_nulls_first())
-    )
+    counts = client_errors(requests).groupBy(*_weekday_cols()).agg(F.count(F.lit(1)).alias("count"))
+    return _small_sorted(counts, F.col("day_of_week").asc_nulls_first())
 
 
 def peak_error_weekday(errors_by_weekday: DataFrame) -> DataFrame:
@@ -164,20 +166,16 @@ def client_errors_by_weekday_and_status(requests: DataFrame) -> DataFrame:
         client_errors(requests)
         .groupBy(*_weekday_cols(), F.col("status_code"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.col("day_of_week").asc_nulls_first(), "status_code")
     )
 
 
 def weekday_traffic(requests: DataFrame) -> DataFrame:
     """All requests and client errors per weekday, weekday ascending, NULL-date group first."""
-    return (
-        requests.groupBy(*_weekday_cols())
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(is_client_error("status_code")).alias("client_errors"),
-        )
-        .orderBy(F.col("day_of_week").asc_nulls_first())
+    counts = requests.groupBy(*_weekday_cols()).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(is_client_error("status_code")).alias("client_errors"),
     )
+    return _small_sorted(counts, F.col("day_of_week").asc_nulls_first())
 
 
 def daily_traffic_summary(requests: DataFrame, *, null_client_is_value: bool = False) -> DataFrame:
@@ -309,3 +307,42 @@ def top_clients_per_server(requests_with_server: DataFrame, n: int = 10) -> Data
         F.count(F.lit(1)).alias("count")
     )
     return top_k_per_group(counts, ["server"], "client_ip", "count", n)
+
+
+# --- further traffic reports ----------------------------------------------------------
+
+
+def endpoint_error_rates(requests: DataFrame, min_requests: int = 20) -> DataFrame:
+    """Per endpoint with at least `min_requests` requests: requests, 4xx, 5xx and error share.
+
+    Finds broken or probed pages: error_share is (client_errors +
+    server_errors) / requests. Endpoints below the threshold are left out so
+    one-off paths do not dominate.
+    """
+    per_endpoint = requests.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(is_client_error("status_code")).alias("client_errors"),
+        F.count_if(is_server_error("status_code")).alias("server_errors"),
+    )
+    return per_endpoint.where(F.col("requests") >= min_requests).withColumn(
+        "error_share",
+        (F.col("client_errors") + F.col("server_errors")).cast("double")
+        / F.col("requests").cast("double"),
+    )
+
+
+def daily_status_classes(requests: DataFrame) -> DataFrame:
+    """Per request date (NULL one group): requests by status class 2xx, 3xx, 4xx, 5xx, other."""
+    s = F.col("status_code")
+
+    def between(lo: int, hi: int):
+        return F.count_if(F.coalesce(s.between(lo, hi), F.lit(False)))
+
+    return requests.groupBy("timestamp").agg(
+        F.count(F.lit(1)).alias("requests"),
+        between(200, 299).alias("status_2xx"),
+        between(300, 399).alias("status_3xx"),
+        between(400, 499).alias("status_4xx"),
+        between(500, 599).alias("status_5xx"),
+        F.count_if(~F.coalesce(s.between(200, 599), F.lit(False))).alias("status_other"),
+    )

@@ -8,6 +8,7 @@ cluster names in `spark.checkpoint.dir`, each run in a fresh sub-folder.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.sources import read_access_lines, read_csv_lines, read_log_listing, read_request_table
 
+log = logging.getLogger(__name__)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -37,14 +40,18 @@ def loaded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session's settings."""
+    """The cluster's shared folder for job outputs, from the session's settings.
+
+    `spark.checkpoint.dir` when set; otherwise a folder below the session's
+    warehouse directory, which is also shared storage on a cluster.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        log.warning("spark.checkpoint.dir is not set; writing job outputs below %s", warehouse)
+        configured = os.path.join(warehouse, "_logsift_work")
     return configured
 
 

@@ -252,3 +252,16 @@ def approx_top_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loaded_table_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date of the loaded request table (every row counts): rows, clients, bytes, errors."""
     return an.daily_traffic_summary(loaded_requests(spark, tables_dir))
+
+
+# --- further reports --------------------------------------------------------------------
+
+
+def endpoint_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoints with at least 20 requests, with their client and server error share."""
+    return an.endpoint_error_rates(_requests(spark, tables_dir))
+
+
+def daily_status_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per date split by status class."""
+    return an.daily_status_classes(_requests(spark, tables_dir))

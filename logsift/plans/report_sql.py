@@ -336,3 +336,21 @@ SELECT "timestamp", count(*) AS requests, count(DISTINCT client_ip) AS distinct_
        count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS server_errors
 FROM loaded_requests GROUP BY 1
 """
+
+ENDPOINT_ERROR_SHARES = _PARSED + r"""
+SELECT endpoint, count(*) AS requests,
+       count(*) FILTER (WHERE is_4xx) AS client_errors,
+       count(*) FILTER (WHERE is_5xx) AS server_errors,
+       CAST(count(*) FILTER (WHERE is_4xx OR is_5xx) AS DOUBLE) / count(*) AS error_share
+FROM labelled GROUP BY 1 HAVING count(*) >= 20
+"""
+
+STATUS_CLASSES_PER_DAY = _PARSED + r"""
+SELECT "timestamp", count(*) AS requests,
+       count(*) FILTER (WHERE status_code BETWEEN 200 AND 299) AS status_2xx,
+       count(*) FILTER (WHERE status_code BETWEEN 300 AND 399) AS status_3xx,
+       count(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS status_4xx,
+       count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS status_5xx,
+       count(*) FILTER (WHERE status_code IS NULL OR status_code NOT BETWEEN 200 AND 599) AS status_other
+FROM parsed GROUP BY 1
+"""
