@@ -10,8 +10,9 @@ date, NULL date one group.
 State lives below `state_dir`:
 
 * lines/run_id=<id>/    line_id and shipped_at of the lines each run took in;
-* pairs/run_id=<id>/    (date, client) pairs first seen by each run, so
-                        distinct clients stay exact without re-reading history;
+* pairs/run_id=<id>/    (date, client) pairs first seen by each run,
+                        partitioned by date, so distinct clients stay exact and
+                        a run reads only the dates its new lines touch;
 * summary/run_id=<id>/  the whole summary after each run (one row per date);
 * commits/              one row per successful run: run number, run_id and
                         the highest shipped_at seen. It is written last, so
@@ -45,6 +46,11 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("high_water_us", T.LongType()),
     ]
 )
+# Column types of the per-run state folders (run_id comes from the folder name).
+STATE_SCHEMAS = {
+    "lines": "line_id bigint, shipped_at timestamp, run_id string",
+    "pairs": "client_ip string, timestamp date, run_id string",
+}
 # Lines shipped this long before the previous run's newest line are looked at again.
 DEFAULT_LOOKBACK = timedelta(hours=1)
 
@@ -63,7 +69,12 @@ def _commits(spark: SparkSession, state_dir: str) -> list:
 def _read_runs(spark: SparkSession, state_dir: str, kind: str, run_ids: list[str]) -> DataFrame | None:
     if not run_ids:
         return None
-    return spark.read.parquet(*[os.path.join(state_dir, kind, f"run_id={r}") for r in run_ids])
+    return (
+        spark.read.schema(STATE_SCHEMAS[kind])
+        .option("basePath", os.path.join(state_dir, kind))
+        .parquet(*[os.path.join(state_dir, kind, f"run_id={r}") for r in run_ids])
+        .drop("run_id")
+    )
 
 
 def read_summary(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -109,7 +120,7 @@ def run_incremental_daily_traffic(
 
     lines_path = os.path.join(state_dir, "lines", f"run_id={run_id}")
     new_ids.write.parquet(lines_path)
-    taken = spark.read.parquet(lines_path)
+    taken = _read_runs(spark, state_dir, "lines", [run_id])
     requests = parse_requests(candidates).join(taken.select("line_id"), "line_id", "left_semi")
 
     delta = requests.groupBy("timestamp").agg(
@@ -119,16 +130,24 @@ def run_incremental_daily_traffic(
         F.count_if(is_client_error("status_code")).alias("d_4xx"),
         F.count_if(is_server_error("status_code")).alias("d_5xx"),
     )
+    # Dates this run touches: at most one per date in the new lines, so the list
+    # is small, and earlier pair state is read only for those date partitions.
+    touched = [r["timestamp"] for r in requests.select("timestamp").distinct().collect()]
     pairs = requests.select("timestamp", "client_ip").where(F.col("client_ip").isNotNull()).distinct()
     old_pairs = _read_runs(spark, state_dir, "pairs", committed)
-    if old_pairs is not None:
+    if old_pairs is not None and touched:
+        dates = [d for d in touched if d is not None]
+        keep = F.col("timestamp").isin(dates) if dates else F.lit(False)
+        if None in touched:
+            keep = keep | F.col("timestamp").isNull()
+        old_pairs = old_pairs.where(keep)
         cond = pairs["timestamp"].eqNullSafe(old_pairs["timestamp"]) & (
             pairs["client_ip"] == old_pairs["client_ip"]
         )
         pairs = pairs.join(old_pairs, cond, "left_anti")
     pairs_path = os.path.join(state_dir, "pairs", f"run_id={run_id}")
-    pairs.write.parquet(pairs_path)
-    new_clients = spark.read.parquet(pairs_path).groupBy("timestamp").agg(
+    pairs.write.partitionBy("timestamp").parquet(pairs_path)
+    new_clients = _read_runs(spark, state_dir, "pairs", [run_id]).groupBy("timestamp").agg(
         F.count(F.lit(1)).alias("d_clients")
     )
 
