@@ -354,3 +354,98 @@ SELECT "timestamp", count(*) AS requests,
        count(*) FILTER (WHERE status_code IS NULL OR status_code NOT BETWEEN 200 AND 599) AS status_other
 FROM parsed GROUP BY 1
 """
+
+
+def _stacked_report(source_cte: str, with_rejected: bool) -> str:
+    """The stacked report over a CTE named req (client_ip, timestamp, endpoint,
+    status_code, response_size, is_asset, is_4xx, day_of_week, day_name)."""
+    rejected = r"""
+UNION ALL
+SELECT 'rejected_line_count', 1, NULL, CAST(count(*) AS DOUBLE)
+FROM (SELECT DISTINCT line_id FROM access_lines WHERE len(string_split(value, ' ')) < 10)
+""" if with_rejected else ""
+    return source_cte + r"""
+, tc AS (SELECT client_ip, count(*) AS c FROM req GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 10)
+, te AS (SELECT endpoint, count(*) AS c FROM req WHERE NOT is_asset GROUP BY 1
+         ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 6)
+, ew AS (SELECT day_of_week, day_name, count(*) AS c FROM req WHERE is_4xx GROUP BY 1, 2)
+, lr AS (SELECT response_size FROM req ORDER BY 1 DESC NULLS LAST LIMIT 20)
+, st AS (SELECT CAST(sum(response_size) AS BIGINT) AS t, max(response_size) AS mx,
+                min(response_size) AS mn, avg(response_size) AS av FROM req)
+SELECT 'top_clients' AS section,
+       CAST(row_number() OVER (ORDER BY c DESC, client_ip ASC NULLS LAST) AS INTEGER) AS "rank",
+       client_ip AS item, CAST(c AS DOUBLE) AS value FROM tc
+UNION ALL
+SELECT 'top_endpoints', CAST(row_number() OVER (ORDER BY c DESC, endpoint ASC NULLS LAST) AS INTEGER),
+       endpoint, CAST(c AS DOUBLE) FROM te
+UNION ALL
+SELECT 'distinct_clients', 1, NULL,
+       CAST(count(DISTINCT client_ip) + max(CASE WHEN client_ip IS NULL THEN 1 ELSE 0 END) AS DOUBLE)
+FROM req
+UNION ALL
+SELECT 'distinct_days', 1, NULL,
+       CAST(count(DISTINCT "timestamp") + max(CASE WHEN "timestamp" IS NULL THEN 1 ELSE 0 END) AS DOUBLE)
+FROM req""" + rejected + r"""
+UNION ALL SELECT 'response_size_stats', 1, 'total_data', CAST(t AS DOUBLE) FROM st
+UNION ALL SELECT 'response_size_stats', 2, 'max_data', CAST(mx AS DOUBLE) FROM st
+UNION ALL SELECT 'response_size_stats', 3, 'min_data', CAST(mn AS DOUBLE) FROM st
+UNION ALL SELECT 'response_size_stats', 4, 'avg_data', CAST(av AS DOUBLE) FROM st
+UNION ALL
+SELECT 'client_errors_by_weekday', CAST(row_number() OVER (ORDER BY day_of_week ASC NULLS FIRST) AS INTEGER),
+       day_name, CAST(c AS DOUBLE) FROM ew
+UNION ALL
+SELECT 'peak_error_weekday', 1, day_name, CAST(c AS DOUBLE)
+FROM (SELECT * FROM ew ORDER BY c DESC, day_of_week ASC NULLS LAST LIMIT 1)
+UNION ALL
+SELECT 'largest_responses', CAST(row_number() OVER (ORDER BY response_size DESC NULLS LAST) AS INTEGER),
+       NULL, CAST(response_size AS DOUBLE) FROM lr
+"""
+
+
+STACKED_REPORT = _stacked_report(
+    _PARSED + r"""
+, req AS (SELECT client_ip, "timestamp", endpoint, status_code, response_size, is_asset, is_4xx,
+                 CAST(day_of_week AS INTEGER) AS day_of_week, day_name FROM labelled)
+""",
+    with_rejected=True,
+)
+
+STACKED_REPORT_FROM_TABLE = _stacked_report(
+    r"""
+WITH req AS (
+  SELECT client_ip, "timestamp", endpoint, status_code, response_size,
+         coalesce(endpoint LIKE '%.jpg' OR endpoint LIKE '%.png' OR endpoint LIKE '%.css'
+                  OR endpoint LIKE '%.js' OR endpoint LIKE '%.ico', false) AS is_asset,
+         coalesce(status_code BETWEEN 400 AND 499, false) AS is_4xx,
+         CAST(dayofweek("timestamp") + 1 AS INTEGER) AS day_of_week,
+         coalesce(dayname("timestamp"), 'Unknown') AS day_name
+  FROM loaded_requests
+)
+""",
+    with_rejected=False,
+)
+
+INGESTED_REQUESTS = _PARSED + r"""
+SELECT line_id, client_ip, "timestamp", method, endpoint, status_code, response_size, log_file, line_no
+FROM parsed
+"""
+
+EXPORTED_REQUESTS = _PARSED + r"""
+SELECT nullif(client_ip, '') AS client_ip, "timestamp", nullif(method, '') AS method,
+       nullif(endpoint, '') AS endpoint, status_code, response_size
+FROM parsed
+"""
+
+ON_TIME_TRAFFIC_PER_DAY = _PARSED + r"""
+, shipped AS (SELECT DISTINCT line_id, shipped_at FROM access_lines)
+, flagged AS (
+  SELECT p."timestamp", p.response_size,
+         s.shipped_at >= (CAST(p."timestamp" AS TIMESTAMP) + INTERVAL 4 DAY) AT TIME ZONE 'UTC' AS late
+  FROM parsed p JOIN shipped s USING (line_id)
+  WHERE p."timestamp" IS NOT NULL
+)
+SELECT "timestamp", count(*) FILTER (WHERE NOT late) AS requests,
+       CAST(sum(response_size) FILTER (WHERE NOT late) AS BIGINT) AS total_bytes,
+       count(*) FILTER (WHERE late) AS late_requests
+FROM flagged GROUP BY 1 HAVING count(*) FILTER (WHERE NOT late) > 0
+"""
