@@ -15,6 +15,7 @@ from logsift.schema import MIN_TOKENS
 # Token positions (0-based) of the request fields in Common Log Format.
 CLIENT_IP_TOKEN = 0
 DATE_TOKEN = 3
+OFFSET_TOKEN = 4
 METHOD_TOKEN = 5
 ENDPOINT_TOKEN = 6
 STATUS_TOKEN = 8
@@ -94,3 +95,16 @@ def log_hour(stamp: Column) -> Column:
     return F.when(
         stamp.rlike(LOG_DATE_SHAPE), F.substring(stamp, 13, 2).cast("int")
     )
+
+
+# A UTC offset token as written after the stamp: sign, four digits, closing bracket.
+OFFSET_SHAPE = r"\A[+-][0-9]{4}\]\z"
+
+
+def log_instant(stamp: Column, offset_token: Column) -> Column:
+    """The request's instant: the stamp read with its UTC offset; NULL unless both are well-formed."""
+    offset = F.substring(offset_token, 1, 5)
+    return F.when(
+        stamp.rlike(LOG_DATE_SHAPE) & offset_token.rlike(OFFSET_SHAPE),
+        F.try_to_timestamp(F.concat(stamp, F.lit(" "), offset), F.lit(LOG_DATE_FORMAT + " Z")),
+    )

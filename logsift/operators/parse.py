@@ -24,6 +24,7 @@ def parse_requests(
     keep: Sequence[str] = (),
     dedupe: bool = True,
     with_hour: bool = False,
+    with_instant: bool = False,
 ) -> DataFrame:
     """One typed request per valid line.
 
@@ -32,6 +33,9 @@ def parse_requests(
     the line table (e.g. log_file, line_no, shipped_at) and, with
     `with_hour`, the hour of day as written.
 
+    With `with_instant`, also `instant`: the request time read with its UTC
+    offset (token 4), NULL when either is malformed.
+
     `dedupe=False` skips removing re-delivered copies. Copies are identical
     rows, so answers that do not depend on multiplicity (distinct counts,
     minimum, maximum) are the same either way and save a shuffle.
@@ -50,6 +54,10 @@ def parse_requests(
     ]
     if with_hour:
         fields.append(tk.log_hour(stamp).alias("hour"))
+    if with_instant:
+        fields.append(
+            tk.log_instant(stamp, tk.token(F.col("_t"), tk.OFFSET_TOKEN)).alias("instant")
+        )
     parsed = (
         lines.where(tk.is_valid_line("value"))
         .select("line_id", *keep, toks.alias("_t"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logsift.functions.requests import server_of
 from logsift.operators import analytics as an
 from logsift.operators import lines as ln
+from logsift.operators import sessions as ss
 from logsift.operators import sketches as sk
 from logsift.operators import validation as va
 from logsift.operators.parse import parse_numeric_fields, parse_request_date, parse_requests
@@ -265,3 +266,8 @@ def endpoint_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_status_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per date split by status class."""
     return an.daily_status_classes(_requests(spark, tables_dir))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, sessions split at 30 minutes without a request."""
+    return ss.client_sessions(_requests(spark, tables_dir, with_instant=True))

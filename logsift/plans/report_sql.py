@@ -449,3 +449,29 @@ SELECT "timestamp", count(*) FILTER (WHERE NOT late) AS requests,
        count(*) FILTER (WHERE late) AS late_requests
 FROM flagged GROUP BY 1 HAVING count(*) FILTER (WHERE NOT late) > 0
 """
+
+CLIENT_SESSIONS = _PARSED + r"""
+, ev AS (
+  SELECT client_ip, response_size,
+         CASE WHEN regexp_full_match(substr(t[4], 2),
+                                     '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   AND regexp_full_match(t[5], '[+-][0-9]{4}\]')
+              THEN try_strptime(substr(t[4], 2) || ' ' || substr(t[5], 1, 5), '%d/%b/%Y:%H:%M:%S %z') END
+           AS instant
+  FROM tok JOIN parsed USING (line_id)
+)
+, marked AS (
+  SELECT *, CASE WHEN lag(instant) OVER w IS NULL OR instant - lag(instant) OVER w > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS st
+  FROM ev WHERE instant IS NOT NULL AND client_ip IS NOT NULL
+  WINDOW w AS (PARTITION BY client_ip ORDER BY instant)
+)
+, numbered AS (
+  SELECT *, sum(st) OVER (PARTITION BY client_ip ORDER BY instant, st DESC ROWS UNBOUNDED PRECEDING) AS sid
+  FROM marked
+)
+SELECT client_ip, CAST(min(instant) AT TIME ZONE 'UTC' AS TIMESTAMP) AS session_start,
+       CAST(max(instant) AT TIME ZONE 'UTC' AS TIMESTAMP) AS session_end, count(*) AS requests,
+       CAST(sum(response_size) AS BIGINT) AS total_bytes
+FROM numbered GROUP BY client_ip, sid
+"""

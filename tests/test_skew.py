@@ -30,3 +30,38 @@ def test_hot_client_and_hot_copies(spark):
     assert stats.total_data == sum(range(3000))
     plan = requests.groupBy("client_ip").count()._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+def _stamp(t: dt.datetime) -> str:
+    return t.strftime("[%d/%b/%Y:%H:%M:%S") + " +0000]"
+
+
+def test_sessions_across_bucket_edges_and_hot_client(spark):
+    from logsift.operators.sessions import client_sessions
+
+    base = dt.datetime(2024, 3, 1, 0, 0, 0)
+    times = {
+        "a": [base + dt.timedelta(minutes=29, seconds=59), base + dt.timedelta(minutes=30, seconds=1),
+              base + dt.timedelta(minutes=60, seconds=1), base + dt.timedelta(minutes=90, seconds=2),
+              base + dt.timedelta(minutes=90, seconds=2)],
+        # a poller every 10 minutes for two days: one endless session
+        "hot": [base + dt.timedelta(minutes=10 * i) for i in range(288)],
+    }
+    rows, i = [], 0
+    for ip, ts in times.items():
+        for t in ts:
+            parts = _stamp(t).split(" ")
+            v = f'{ip} - - {parts[0]} {parts[1]} "GET / HTTP/1.1" 200 1'
+            rows.append((i, "/var/log/web/s/a.log", i, v, base))
+            i += 1
+    df = spark.createDataFrame(rows, ACCESS_LINE_SCHEMA)
+    got = sorted(
+        (r.client_ip, r.session_start, r.session_end, r.requests)
+        for r in client_sessions(parse_requests(df, with_instant=True)).collect()
+    )
+    m = dt.timedelta(minutes=1)
+    assert got == [
+        ("a", base + 29 * m + dt.timedelta(seconds=59), base + 60 * m + dt.timedelta(seconds=1), 3),
+        ("a", base + 90 * m + dt.timedelta(seconds=2), base + 90 * m + dt.timedelta(seconds=2), 2),
+        ("hot", base, base + dt.timedelta(minutes=10 * 287), 288),
+    ]
