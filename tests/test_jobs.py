@@ -50,21 +50,32 @@ def test_export_round_trip_keeps_hard_values(spark):
     ]
     df = spark.createDataFrame(rows, PARSED_REQUEST_SCHEMA)
     path = os.path.join(scratch("export"), "out")
-    write_request_csv(df.repartition(3), path)
+    folder = write_request_csv(df.repartition(3), path)
     back = rows_of_spark(read_request_csv(spark, path))
     want = [r if r[2] != "" else (r[0], r[1], None, r[3], r[4], r[5]) for r in rows]
     assert_same_rows(back, want)
-    parts = [f for f in os.listdir(path) if f.endswith(".csv")]
+    parts = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert parts
     for p in parts:
-        with open(os.path.join(path, p), encoding="utf-8") as f:
+        with open(os.path.join(folder, p), encoding="utf-8") as f:
             assert f.readline().rstrip("\n") == "client_ip,timestamp,method,endpoint,status_code,response_size"
 
 
-def test_export_overwrites(spark, tables_dirs):
+def test_export_rerun_replaces_without_deleting(spark, tables_dirs):
     path = os.path.join(scratch("export2"), "out")
     lines = access_lines(spark, tables_dirs["sf0.001"])
     first = lj.export_requests_csv(spark, lines, path).count()
     assert lj.export_requests_csv(spark, lines, path).count() == first
+    assert len([d for d in os.listdir(path) if d.startswith("version=")]) == 2
+
+
+def test_ingest_rerun_leaves_same_table(spark, tables_dirs):
+    out = os.path.join(scratch("ingest"), "out")
+    src = os.path.join(tables_dirs["sf0.001"], "access_lines.parquet")
+    first = rows_of_spark(lj.ingest_access_logs(spark, src, out))
+    second = rows_of_spark(lj.ingest_access_logs(spark, src, out))
+    assert_same_rows(second, first)
+    assert lj.read_ingested(spark, out, "quarantine").count() > 0
 
 
 def test_append_creates_then_appends_and_keeps_copies(spark):
