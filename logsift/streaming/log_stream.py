@@ -24,6 +24,7 @@ import os
 import uuid
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -183,10 +184,16 @@ def start_daily_traffic(
 ) -> StreamingQuery:
     """Per-date requests and bytes of on-time requests, with late requests counted apart.
 
-    Each snapshot also marks a date closed once the stream has seen a line
-    shipped at or after the date's deadline; lines of a closed date that
-    arrive later are still counted, as late or on time by their own
-    shipped_at, so the final answer does not depend on arrival order.
+    Writes two outputs below out_dir:
+
+    * snapshots/: per micro-batch, every date's current row (on-time requests
+      and bytes, late requests) with a closed flag;
+    * closed/: each date once, in the micro-batch where it closes, i.e. when
+      the stream has seen a line shipped at or after the date's deadline.
+
+    Lines of a closed date that arrive later are still counted in the
+    snapshots, as late or on time by their own shipped_at, so the final
+    answer does not depend on arrival order.
     """
     requests = _requests(lines, keep=("shipped_at",)).where(F.col("timestamp").isNotNull())
     late = late_for_date()
@@ -196,19 +203,62 @@ def start_daily_traffic(
         F.count_if(late).alias("late_requests"),
         F.max("shipped_at").alias("last_shipped_at"),
     )
+    snapshots = os.path.join(out_dir, "snapshots")
+    closed_dir = os.path.join(out_dir, "closed")
 
-    def answer(batch: DataFrame) -> DataFrame:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         # One row per date, so this window over the whole snapshot stays small.
         seen_until = F.max("last_shipped_at").over(Window.partitionBy())
-        return batch.select(
+        snap = batch.select(
             "timestamp",
             "requests",
             "total_bytes",
             "late_requests",
             (seen_until >= deadline_of()).alias("closed"),
         )
+        attempt = f"attempt={uuid.uuid4().hex}"
+        target = os.path.join(snapshots, f"batch={batch_id:012d}", attempt)
+        snap.write.parquet(target)
+        current = spark.read.parquet(target)
+        previous = _snapshot_before(spark, snapshots, batch_id)
+        newly = current.where("closed")
+        if previous is not None:
+            newly = newly.join(previous.where("closed").select("timestamp"), "timestamp", "left_anti")
+        newly.drop("closed").write.parquet(
+            os.path.join(closed_dir, f"batch={batch_id:012d}", attempt)
+        )
+
+    return (
+        per_day.writeStream.outputMode("complete")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def _one_attempt_per_batch(df: DataFrame) -> DataFrame:
+    first = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return df.join(first, ["batch", "attempt"], "left_semi")
+
+
+def _snapshot_before(spark: SparkSession, snapshots: str, batch_id: int) -> DataFrame | None:
+    """The newest snapshot written by an earlier micro-batch, if any."""
+    try:
+        snaps = spark.read.parquet(snapshots).where(F.col("batch") < batch_id)
+    except AnalysisException:
+        return None
+    latest = snaps.agg(F.max("batch").alias("b")).first()["b"]
+    if latest is None:
+        return None
+    return _one_attempt_per_batch(snaps.where(F.col("batch") == latest)).drop("batch", "attempt")
+
 
-    return _snapshot_sink(per_day, out_dir, checkpoint_dir, trigger, answer)
+def read_closed_dates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Dates in the order they closed: the row each date had when it was emitted."""
+    closed = spark.read.parquet(os.path.join(out_dir, "closed"))
+    return _one_attempt_per_batch(closed).drop("attempt")
 
 
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
@@ -222,7 +272,7 @@ def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
 def read_daily_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest daily-traffic answer: dates with at least one on-time request."""
     return (
-        read_latest_snapshot(spark, out_dir)
+        read_latest_snapshot(spark, os.path.join(out_dir, "snapshots"))
         .where(F.col("requests") > 0)
         .select("timestamp", "requests", "total_bytes", "late_requests")
     )

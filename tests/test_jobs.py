@@ -220,6 +220,8 @@ def test_streaming_daily_traffic_lateness(spark):
     ls.run_to_end(q)
     got = {r.timestamp: (r.requests, r.total_bytes, r.late_requests) for r in ls.read_daily_traffic(spark, os.path.join(work, "out")).collect()}
     assert got == {dt.date(2024, 3, 5): (1, 100, 1), dt.date(2024, 3, 6): (1, None, 0)}
+    closed = ls.read_closed_dates(spark, os.path.join(work, "out")).collect()
+    assert [r.timestamp for r in closed] == [dt.date(2024, 3, 5)]
 
 
 def test_incremental_runs_equal_full_summary_and_failed_run_changes_nothing(spark, tables_dirs):
