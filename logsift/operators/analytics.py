@@ -346,3 +346,28 @@ def daily_status_classes(requests: DataFrame) -> DataFrame:
         between(500, 599).alias("status_5xx"),
         F.count_if(~F.coalesce(s.between(200, 599), F.lit(False))).alias("status_other"),
     )
+
+
+def weekly_client_retention(requests: DataFrame) -> DataFrame:
+    """Per ISO week (Monday start): distinct clients, those also seen the week before, and their share.
+
+    Works on distinct (week, client) pairs, so a hot client is one row per
+    week; the self-join on (client, week) pairs each week with the one before.
+    Requests without a readable date are left out.
+    """
+    pairs = (
+        requests.where(F.col("timestamp").isNotNull() & F.col("client_ip").isNotNull())
+        .select(F.date_trunc("week", "timestamp").cast("date").alias("week_start"), "client_ip")
+        .distinct()
+    )
+    seen_before = pairs.select(
+        F.date_add("week_start", 7).alias("week_start"), "client_ip", F.lit(True).alias("returning")
+    )
+    joined = pairs.join(seen_before, ["week_start", "client_ip"], "left")
+    per_week = joined.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.count_if(F.coalesce(F.col("returning"), F.lit(False))).alias("returning_clients"),
+    )
+    return per_week.withColumn(
+        "return_share", F.col("returning_clients").cast("double") / F.col("clients").cast("double")
+    )

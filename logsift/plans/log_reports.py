@@ -271,3 +271,8 @@ def daily_status_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client, sessions split at 30 minutes without a request."""
     return ss.client_sessions(_requests(spark, tables_dir, with_instant=True))
+
+
+def weekly_client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ISO week, distinct clients and how many were also seen the week before."""
+    return an.weekly_client_retention(_requests(spark, tables_dir, dedupe=False))

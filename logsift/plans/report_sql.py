@@ -475,3 +475,15 @@ SELECT client_ip, CAST(min(instant) AT TIME ZONE 'UTC' AS TIMESTAMP) AS session_
        CAST(sum(response_size) AS BIGINT) AS total_bytes
 FROM numbered GROUP BY client_ip, sid
 """
+
+WEEKLY_RETENTION = _PARSED + r"""
+, pairs AS (
+  SELECT DISTINCT CAST(date_trunc('week', "timestamp") AS DATE) AS week_start, client_ip
+  FROM parsed WHERE "timestamp" IS NOT NULL AND client_ip IS NOT NULL
+)
+SELECT p.week_start, count(*) AS clients, count(q.client_ip) AS returning_clients,
+       CAST(count(q.client_ip) AS DOUBLE) / count(*) AS return_share
+FROM pairs p LEFT JOIN pairs q
+  ON q.client_ip = p.client_ip AND q.week_start + INTERVAL 7 DAY = p.week_start
+GROUP BY 1
+"""
