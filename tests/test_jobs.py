@@ -75,7 +75,11 @@ def test_ingest_rerun_leaves_same_table(spark, tables_dirs):
     first = rows_of_spark(lj.ingest_access_logs(spark, src, out))
     second = rows_of_spark(lj.ingest_access_logs(spark, src, out))
     assert_same_rows(second, first)
-    assert lj.read_ingested(spark, out, "quarantine").count() > 0
+    from logsift.operators.lines import rejected_lines
+
+    quarantine = rows_of_spark(lj.read_ingested(spark, out, "quarantine"))
+    assert quarantine
+    assert_same_rows(quarantine, rows_of_spark(rejected_lines(spark.read.parquet(src))))
 
 
 def test_append_creates_then_appends_and_keeps_copies(spark):
@@ -243,3 +247,26 @@ def test_incremental_runs_equal_full_summary_and_failed_run_changes_nothing(spar
 
 def test_loaded_table_reads(spark, tables_dirs):
     assert loaded_requests(spark, tables_dirs["sf0.001"]).count() > 0
+
+
+def test_ingest_failures_commit_nothing(spark):
+    from logsift.operators.validation import EmptyLogError, NoValidLinesError
+    from logsift.plans.sinks import current_version_path
+
+    work = scratch("ingest-fail")
+    empty = os.path.join(work, "empty.parquet")
+    spark.createDataFrame([], ACCESS_LINE_SCHEMA).write.parquet(empty)
+    prose = os.path.join(work, "prose.parquet")
+    # Two made-up lines that are not requests.
+    spark.createDataFrame(
+        [(1, "f", 1, "not a request", T0), (2, "f", 2, "", T0)], ACCESS_LINE_SCHEMA
+    ).write.parquet(prose)
+    out = os.path.join(work, "out")
+    with pytest.raises(FileNotFoundError):
+        lj.ingest_access_logs(spark, os.path.join(work, "missing.parquet"), out)
+    with pytest.raises(EmptyLogError):
+        lj.ingest_access_logs(spark, empty, out)
+    with pytest.raises(NoValidLinesError):
+        lj.ingest_access_logs(spark, prose, out)
+    with pytest.raises(FileNotFoundError):
+        current_version_path(spark, out)
