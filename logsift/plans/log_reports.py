@@ -54,7 +54,7 @@ def rejected_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ln.rejected_line_count(access_lines(spark, tables_dir))
 
 
-def parse_requests_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed request table, one row per valid line."""
     return _requests(spark, tables_dir)
 
