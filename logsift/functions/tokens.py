@@ -23,9 +23,11 @@ SIZE_TOKEN = 9
 
 # Date written in the log, after its leading bracket: dd/MMM/yyyy:HH:mm:ss.
 LOG_DATE_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
-# Exact shape the date token must have before it is handed to the date parser:
-# two-digit day, three letters, four-digit year, two-digit time parts.
-LOG_DATE_SHAPE = r"\A[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Exact shape of a readable date token: day 01-31, three letters, four-digit
+# year, hour 00-23, minute and second 00-59.
+LOG_DATE_SHAPE = (
+    r"\A(0[1-9]|[12][0-9]|3[01])/[A-Za-z]{3}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+)
 # Unsigned ASCII decimal; \z (not $) so a trailing carriage return fails.
 UNSIGNED_DIGITS = r"\A[0-9]+\z"
 
@@ -81,13 +83,35 @@ def unsigned_bigint(text: Column) -> Column:
     return F.when(text.rlike(UNSIGNED_DIGITS), text.try_cast("bigint"))
 
 
+# English three-letter month names, January first (matched in any letter case).
+MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month.isin(4, 6, 9, 11), F.lit(30))
+        .when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .otherwise(F.lit(31))
+    )
+
+
 def log_date(stamp: Column) -> Column:
     """Calendar date of a `dd/MMM/yyyy:HH:mm:ss` stamp as written; NULL otherwise.
 
     The time of day must be valid but is dropped, and no zone conversion is
-    made. Month names match in any letter case; impossible dates give NULL.
+    made. Month names match in any letter case; impossible dates (31/Apr,
+    29/Feb of a common year), year 0000 and hours past 23 give NULL. The
+    check is plain arithmetic on the digits, so the result does not depend on
+    the session's time zone or date-parser settings.
     """
-    return F.when(stamp.rlike(LOG_DATE_SHAPE), F.try_to_date(stamp, LOG_DATE_FORMAT))
+    day = F.substring(stamp, 1, 2).try_cast("int")
+    month = F.array_position(
+        F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(F.substring(stamp, 4, 3))
+    ).cast("int")
+    year = F.substring(stamp, 8, 4).try_cast("int")
+    valid = F.coalesce(stamp.rlike(LOG_DATE_SHAPE) & (month >= 1) & (year >= 1), F.lit(False))
+    return F.when(valid, F.when(day <= _days_in_month(year, month), F.make_date(year, month, day)))
 
 
 def log_hour(stamp: Column) -> Column:

@@ -265,3 +265,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = an.top_clients(parse_requests(df)).collect()
     b = an.top_clients(parse_requests(df.repartition(13))).collect()
     assert a == b
+
+
+def test_dates_do_not_depend_on_parser_policy(spark):
+    key = "spark.sql.legacy.timeParserPolicy"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "LEGACY")
+        for stamp, want in [("[31/Apr/2024:01:02:03", None), ("[29/Feb/2023:00:00:00", None),
+                            ("[29/Feb/2024:23:59:59", dt.date(2024, 2, 29)), ("[5/Jul/2009:14:58:59", None),
+                            ("[15/jul/2009:14:58:60", None), ("[01/Jan/0000:00:00:00", None)]:
+            assert parse_one(spark, BASE.replace("[15/Jul/2009:14:58:59", stamp)).timestamp == want
+    finally:
+        spark.conf.set(key, before)
