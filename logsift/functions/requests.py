@@ -54,8 +54,10 @@ def day_of_week(date: Column | str) -> Column:
 
 
 def day_name(date: Column | str) -> Column:
-    """Full English weekday name, or 'Unknown' for a NULL date."""
-    return F.coalesce(F.date_format(_c(date), "EEEE"), F.lit(UNKNOWN_DAY))
+    """Full English weekday name, or 'Unknown' for a NULL date (no locale or formatter)."""
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    d = _c(date)
+    return F.when(d.isNull(), F.lit(UNKNOWN_DAY)).otherwise(F.get(names, F.dayofweek(d) - 1))
 
 
 def server_of(log_file: Column | str) -> Column:

@@ -96,6 +96,12 @@ def _days_in_month(year: Column, month: Column) -> Column:
     )
 
 
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date for integer parts, or NULL when they name no calendar date (year 1 or later)."""
+    ok = F.coalesce((month >= 1) & (month <= 12) & (year >= 1) & (day >= 1), F.lit(False))
+    return F.when(ok, F.when(day <= _days_in_month(year, month), F.make_date(year, month, day)))
+
+
 def log_date(stamp: Column) -> Column:
     """Calendar date of a `dd/MMM/yyyy:HH:mm:ss` stamp as written; NULL otherwise.
 
@@ -110,8 +116,7 @@ def log_date(stamp: Column) -> Column:
         F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(F.substring(stamp, 4, 3))
     ).cast("int")
     year = F.substring(stamp, 8, 4).try_cast("int")
-    valid = F.coalesce(stamp.rlike(LOG_DATE_SHAPE) & (month >= 1) & (year >= 1), F.lit(False))
-    return F.when(valid, F.when(day <= _days_in_month(year, month), F.make_date(year, month, day)))
+    return F.when(stamp.rlike(LOG_DATE_SHAPE), calendar_date(year, month, day))
 
 
 def log_hour(stamp: Column) -> Column:
@@ -121,14 +126,25 @@ def log_hour(stamp: Column) -> Column:
     )
 
 
-# A UTC offset token as written after the stamp: sign, four digits, closing bracket.
-OFFSET_SHAPE = r"\A[+-][0-9]{4}\]\z"
+# A UTC offset token as written after the stamp: sign, hhmm up to 1800, closing bracket.
+OFFSET_SHAPE = r"\A[+-]((0[0-9]|1[0-7])[0-5][0-9]|1800)\]\z"
 
 
 def log_instant(stamp: Column, offset_token: Column) -> Column:
     """The request's instant: the stamp read with its UTC offset; NULL unless both are well-formed."""
-    offset = F.substring(offset_token, 1, 5)
+    zone = F.concat(F.substring(offset_token, 1, 3), F.lit(":"), F.substring(offset_token, 4, 2))
+    parts = [F.substring(stamp, pos, 2).try_cast("int") for pos in (13, 16, 19)]
     return F.when(
-        stamp.rlike(LOG_DATE_SHAPE) & offset_token.rlike(OFFSET_SHAPE),
-        F.try_to_timestamp(F.concat(stamp, F.lit(" "), offset), F.lit(LOG_DATE_FORMAT + " Z")),
+        log_date(stamp).isNotNull() & offset_token.rlike(OFFSET_SHAPE),
+        F.make_timestamp(
+            F.substring(stamp, 8, 4).try_cast("int"),
+            F.array_position(
+                F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(F.substring(stamp, 4, 3))
+            ).cast("int"),
+            F.substring(stamp, 1, 2).try_cast("int"),
+            parts[0],
+            parts[1],
+            parts[2].cast("decimal(16,6)"),
+            zone,
+        ),
     )
