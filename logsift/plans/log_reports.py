@@ -26,6 +26,16 @@ def _requests(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return parse_requests(access_lines(spark, tables_dir), **kw)
 
 
+def _all_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed requests for jobs that return every column.
+
+    Copies are identical rows, so a hash distinct over all parsed columns
+    removes them as exactly as de-duplicating on line_id, and is cheaper
+    when no column can be pruned anyway.
+    """
+    return parse_requests(access_lines(spark, tables_dir), dedupe=False).distinct()
+
+
 # --- lines and parsing ----------------------------------------------------------
 
 
@@ -56,7 +66,7 @@ def rejected_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed request table, one row per valid line."""
-    return _requests(spark, tables_dir)
+    return _all_columns(spark, tables_dir)
 
 
 def numeric_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,11 +104,11 @@ def server_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exclude_static_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.exclude_static_assets(_requests(spark, tables_dir))
+    return an.exclude_static_assets(_all_columns(spark, tables_dir))
 
 
 def client_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.client_errors(_requests(spark, tables_dir))
+    return an.client_errors(_all_columns(spark, tables_dir))
 
 
 def weekday_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
