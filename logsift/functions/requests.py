@@ -63,8 +63,3 @@ def day_name(date: Column | str) -> Column:
 def server_of(log_file: Column | str) -> Column:
     """Name of the directory holding the file: the path segment before the file name."""
     return F.try_element_at(F.split(_c(log_file), "/"), F.lit(-2))
-
-
-def count_where(cond: Column) -> Column:
-    """Number of rows where `cond` is true (0 on empty input)."""
-    return F.count_if(cond)

@@ -21,10 +21,9 @@ ENDPOINT_TOKEN = 6
 STATUS_TOKEN = 8
 SIZE_TOKEN = 9
 
-# Date written in the log, after its leading bracket: dd/MMM/yyyy:HH:mm:ss.
-LOG_DATE_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
-# Exact shape of a readable date token: day 01-31, three letters, four-digit
-# year, hour 00-23, minute and second 00-59.
+# The date token without its leading bracket, dd/MMM/yyyy:HH:mm:ss, is readable
+# when it has exactly this shape: day 01-31, three letters, four-digit year,
+# hour 00-23, minute and second 00-59.
 LOG_DATE_SHAPE = (
     r"\A(0[1-9]|[12][0-9]|3[01])/[A-Za-z]{3}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 )

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from logsift.functions import tokens as tk
 
-PARSED_COLUMNS = ("line_id", "client_ip", "timestamp", "method", "endpoint", "status_code", "response_size")
-
-
 def parse_requests(
     lines: DataFrame,
     *,
