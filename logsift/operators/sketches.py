@@ -1,11 +1,11 @@
 """Bounded-memory estimates: distinct clients and the most requested endpoints.
 
-Distinct counts use mergeable HyperLogLog sketches (Apache DataSketches, as
-built into Spark): each task keeps one small sketch per group and the
-sketches are merged after the shuffle, so no client list is ever gathered.
-With lgConfigK = 16 the standard error is about 0.4%, and small
-cardinalities are held as exact coupon lists, so counts up to a few
-thousand come out exact in practice.
+Distinct counts use mergeable Theta sketches (Apache DataSketches, as built
+into Spark): each task keeps one sketch per group, holding at most about
+2 x 2^16 64-bit hashes, and the sketches are merged after the shuffle, so no
+client list is ever gathered. Up to 2^16 distinct values per group a sketch
+holds every hash and the count is exact; above that its standard error is
+about 0.4% (1 / sqrt(2^16)).
 
 Frequent items use Spark's approx_top_k (a frequent-items sketch per task,
 merged); its count error is at most about 3.5 / maxItemsTracked of the
@@ -17,14 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HLL_LG_K = 16
+THETA_LG_NOM_ENTRIES = 16
 TOP_K_TRACKED = 10_000
 
 
-def approx_distinct(col: Column | str, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated number of distinct non-NULL values."""
+def approx_distinct(col: Column | str, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) -> Column:
+    """Estimated number of distinct non-NULL values (exact up to 2^lg_nom_entries)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_nom_entries))
 
 
 def approx_distinct_clients(requests: DataFrame) -> DataFrame:

@@ -120,3 +120,21 @@ def test_scan_reads_only_needed_columns(spark, tables_dirs):
     assert "ReadSchema: struct<line_id:bigint,value:string>" in plan
     per_day = _plan(lr.top_clients_per_day(spark, tables_dirs["sf0.001"]))
     assert "WindowGroupLimit" in per_day
+
+
+def test_distinct_estimate_is_exact_for_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    from logsift.operators.sketches import approx_distinct
+
+    rows = spark.range(0, 300 * 1000).select(
+        (F.col("id") % 300).alias("g"),
+        F.concat(F.lit("10."), F.sha1(F.col("id").cast("string")).substr(1, 12)).alias("ip"),
+    )
+    misses = (
+        rows.groupBy("g")
+        .agg(F.count_distinct("ip").alias("exact"), approx_distinct("ip").alias("est"))
+        .where(F.col("exact") != F.col("est"))
+        .count()
+    )
+    assert misses == 0
