@@ -487,3 +487,117 @@ FROM pairs p LEFT JOIN pairs q
   ON q.client_ip = p.client_ip AND q.week_start + INTERVAL 7 DAY = p.week_start
 GROUP BY 1
 """
+
+# --- CSV exports ------------------------------------------------------------------------
+
+_CSV_SPLIT = r"""
+WITH src AS (
+  SELECT csv_file, line_no,
+         CASE WHEN suffix(value, chr(13)) THEN value[1:-2] ELSE value END AS line
+  FROM csv_lines
+), split AS (
+  SELECT csv_file, line_no, line,
+         NOT regexp_full_match(line,
+           '(?:"(?:[^"]|"")*"|[^",][^,]*|)(?:,(?:"(?:[^"]|"")*"|[^",][^,]*|))*') AS malformed,
+         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                        lambda f: CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END)
+           AS all_fields
+  FROM src
+), records AS (
+  SELECT csv_file, line_no, line, malformed,
+         CASE WHEN malformed THEN NULL ELSE all_fields END AS fields
+  FROM split WHERE line_no <> 1
+), headers AS (
+  SELECT csv_file, CASE WHEN malformed THEN NULL ELSE all_fields END AS header
+  FROM split WHERE line_no = 1
+), kept AS (
+  SELECT r.csv_file, r.line_no, h.header,
+         list_concat(r.fields, list_transform(range(len(h.header) - len(r.fields)), lambda x: NULL::VARCHAR))
+           AS fields
+  FROM records r JOIN headers h USING (csv_file)
+  WHERE h.header IS NOT NULL AND r.line <> '' AND NOT r.malformed AND len(r.fields) <= len(h.header)
+), conformed AS (
+  SELECT csv_file, line_no,
+         fields[list_position(header, 'client_ip')] AS client_ip,
+         fields[list_position(header, 'timestamp')] AS "timestamp",
+         fields[list_position(header, 'method')] AS method,
+         fields[list_position(header, 'endpoint')] AS endpoint,
+         fields[list_position(header, 'status_code')] AS status_code,
+         fields[list_position(header, 'response_size')] AS response_size
+  FROM kept
+  WHERE list_has_all(header, ['client_ip', 'timestamp', 'method', 'endpoint', 'status_code', 'response_size'])
+)
+"""
+
+
+def _marker_null(col: str) -> str:
+    markers = ", ".join("'" + m.replace("'", "''") + "'" for m in (
+        "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+        "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"))
+    return f'CASE WHEN "{col}" IN ({markers}) THEN NULL ELSE "{col}" END AS "{col}"'
+
+
+SCANNED_CSV_RECORDS = _CSV_SPLIT + "SELECT csv_file, line_no, fields, malformed FROM records"
+
+CSV_KEPT_RECORDS = _CSV_SPLIT + "SELECT csv_file, line_no, fields FROM kept"
+
+CSV_CONFORMED = _CSV_SPLIT + r"""
+SELECT csv_file, line_no, client_ip, "timestamp", method, endpoint, status_code, response_size
+FROM conformed
+"""
+
+CSV_CLEANED = _CSV_SPLIT + "SELECT csv_file, line_no, " + ", ".join(
+    _marker_null(c)
+    for c in ("client_ip", "timestamp", "method", "endpoint", "status_code", "response_size")
+) + " FROM conformed"
+
+CSV_HEADER_CHECK = _CSV_SPLIT + r"""
+, per_file AS (
+  SELECT csv_file, count(*) FILTER (WHERE line_no <> 1) AS records FROM csv_lines GROUP BY 1
+)
+SELECT p.csv_file,
+       list_filter(['client_ip', 'timestamp', 'method', 'endpoint', 'status_code', 'response_size'],
+                   lambda n: NOT list_contains(coalesce(h.header, []::VARCHAR[]), n)) AS missing_columns,
+       list_filter(coalesce(h.header, []::VARCHAR[]),
+                   lambda n: NOT list_contains(['client_ip', 'timestamp', 'method', 'endpoint', 'status_code',
+                                           'response_size'], n)) AS extra_columns,
+       coalesce(h.header, []::VARCHAR[])
+         = ['client_ip', 'timestamp', 'method', 'endpoint', 'status_code', 'response_size'] AS standard_order,
+       p.records,
+       len(list_filter(['client_ip', 'timestamp', 'method', 'endpoint', 'status_code', 'response_size'],
+                       lambda n: NOT list_contains(coalesce(h.header, []::VARCHAR[]), n))) = 0 AS accepted
+FROM per_file p LEFT JOIN headers h USING (csv_file)
+"""
+
+
+def _int_violation(col: str) -> str:
+    return (
+        f"""NOT (regexp_full_match("{col}", ' *[+-]?[0-9]+ *') AND coalesce("""
+        f"""TRY_CAST(trim("{col}") AS BIGINT) BETWEEN -2147483648 AND 2147483647, false))"""
+    )
+
+
+CSV_LOAD_VIOLATIONS = _CSV_SPLIT + r"""
+, cleaned AS (SELECT csv_file, line_no, """ + ", ".join(
+    _marker_null(c)
+    for c in ("client_ip", "timestamp", "method", "endpoint", "status_code", "response_size")
+) + r""" FROM conformed)
+, cells AS (
+  SELECT csv_file, line_no, 'client_ip' AS column_name, client_ip AS value, length(client_ip) > 50 AS bad
+  FROM cleaned
+  UNION ALL
+  SELECT csv_file, line_no, 'timestamp', "timestamp",
+         NOT (regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              AND substr("timestamp", 1, 4) <> '0000'
+              AND try_strptime("timestamp", '%Y-%m-%d') IS NOT NULL)
+  FROM cleaned
+  UNION ALL
+  SELECT csv_file, line_no, 'method', method, length(method) > 10 FROM cleaned
+  UNION ALL
+  SELECT csv_file, line_no, 'status_code', status_code, """ + _int_violation("status_code") + r""" FROM cleaned
+  UNION ALL
+  SELECT csv_file, line_no, 'response_size', response_size, """ + _int_violation("response_size") + r"""
+  FROM cleaned
+)
+SELECT csv_file, line_no, column_name, value FROM cells WHERE value IS NOT NULL AND bad
+"""
