@@ -601,3 +601,28 @@ CSV_LOAD_VIOLATIONS = _CSV_SPLIT + r"""
 )
 SELECT csv_file, line_no, column_name, value FROM cells WHERE value IS NOT NULL AND bad
 """
+
+REQUEST_TABLE_AFTER_CSV_LOADS = CSV_LOAD_VIOLATIONS.replace(
+    "SELECT csv_file, line_no, column_name, value FROM cells WHERE value IS NOT NULL AND bad",
+    r"""
+, failed AS (SELECT DISTINCT csv_file FROM cells WHERE value IS NOT NULL AND bad)
+SELECT client_ip, "timestamp", method, endpoint, status_code, response_size FROM loaded_requests
+UNION ALL
+SELECT client_ip, CAST(try_strptime("timestamp", '%Y-%m-%d') AS DATE), method, endpoint,
+       CAST(trim(status_code) AS INTEGER), CAST(trim(response_size) AS INTEGER)
+FROM cleaned WHERE csv_file NOT IN (SELECT csv_file FROM failed)
+""",
+)
+
+REQUEST_TABLE_AFTER_APPEND = _PARSED + r"""
+, misfits AS (
+  SELECT count(*) AS n FROM parsed
+  WHERE length(client_ip) > 50 OR length(method) > 10
+     OR status_code > 2147483647 OR response_size > 2147483647
+)
+SELECT client_ip, "timestamp", method, endpoint, status_code, response_size FROM loaded_requests
+UNION ALL
+SELECT client_ip, "timestamp", method, endpoint,
+       TRY_CAST(status_code AS INTEGER), TRY_CAST(response_size AS INTEGER)
+FROM parsed WHERE (SELECT n FROM misfits) = 0
+"""
