@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -14,7 +15,7 @@ SPACES = r"\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 _CUT = re.compile(f"(?<=[^{SPACES}])(?= [^{SPACES}])")
 SLICE_CHARS = 1 << 20
-MOST_CACHED = 600_000
+MOST_CACHED = 1_000_000
 
 
 def slices(text: str) -> Iterator[tuple[int, int]]:
@@ -56,22 +57,30 @@ class TokenCounter:
 
 
 class WordEncoder:
-    """Token ids, as little-endian 32-bit numbers, of a tokenizer that never joins text across white space."""
+    """Token ids, as little-endian 32-bit numbers, of a tokenizer that ignores case and never joins text across white space or letters and signs."""
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
+        self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
 
         class Ids(dict):
             def __missing__(self, word: bytes) -> bytes:
                 if len(self) >= MOST_CACHED:
                     self.clear()
-                ids = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-                self[word] = packed = b"".join(i.to_bytes(4, "little") for i in ids)
-                return packed
+                if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the same word without it is often known
+                    ids = self[word[:-1]] + self[word[-1:]]
+                else:
+                    numbers = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+                    ids = struct.pack(f"<{len(numbers)}I", *numbers)
+                self[word] = ids
+                return ids
 
         self.ids = Ids()
 
     def encode(self, text: bytes) -> bytes:
+        lower = text.lower()  # ASCII letters only
+        if not any(s in lower for s in self.special):  # in capitals these are ordinary text
+            text = lower
         ids = self.ids.__getitem__
         return b"".join(b"".join(map(ids, part.split())) for part in _byte_slices(text))
 
