@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,7 @@ def sketch(rows: DataFrame, words: int) -> DataFrame:
 
 
 def _tables(sets: DataFrame) -> DataFrame:
-    """Rows (bucket, key, n_shingles, weight): the table entries that more than one set may share.
+    """Rows (bucket, key, size, weight): the table entries that more than one set may share.
 
     A half key that no other set has can't lead to a partner, so only the others
     are combined. `weight` says how common a set's half keys are: of a group of
@@ -67,24 +67,64 @@ def _tables(sets: DataFrame) -> DataFrame:
     own = own.agg(F.sum(F.log("times")).alias("weight"), F.collect_list(F.struct("at", "half")).alias("own"))
     pairs = f"""flatten(transform(filter(own, x -> x.at < {HALVES}), x ->
         transform(filter(own, y -> y.at >= {HALVES}), y -> xxhash64(x.half, y.half))))"""
-    return own.select("key", "n_shingles", F.round("weight", 6).alias("weight"), F.explode(F.expr(pairs)).alias("bucket"))
+    return own.select("key", F.col("n_shingles").alias("size"), F.round("weight", 6).alias("weight"), F.explode(F.expr(pairs)).alias("bucket"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def similar_shingles(words: int, percent: int) -> Callable[[pa.Array, pa.Array], list[bool]]:
+    """Compares texts, pair by pair, on their whole shingle sets."""
+
+    def compare(texts: pa.Array, others: pa.Array) -> list[bool]:
+        out = []
+        for x, y in zip(shingle_sets(texts, words), shingle_sets(others, words), strict=True):
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            out.append(100 * common >= percent * (len(x) + len(y) - common))
+        return out
+
+    return compare
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, similar: Callable[[pa.Array, pa.Array], list[bool]]) -> DataFrame:
+    """The pairs (a, b) whose texts are similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for x, y in zip(shingle_sets(batch.column(2), words), shingle_sets(batch.column(3), words), strict=True):
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
+            yield batch.select([0, 1]).filter(pa.array(similar(batch.column(2), batch.column(3)), pa.bool_()))
 
     one, other = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def link_by_pivots(entries: DataFrame, texts: DataFrame, similar: Callable[[pa.Array, pa.Array], list[bool]], percent: int, rounds: int = ROUNDS) -> DataFrame:
+    """Links (a, b) that connect what is similar within the buckets of `entries`.
+
+    `entries` has the columns bucket, key, size and weight; `texts` has key and text.
+    In each bucket, all are compared with one of them: first with the one of the
+    highest weight, then, where a bucket still holds several groups, with one drawn
+    at random, `rounds` times in all. Sizes must agree to `percent`. So a group of
+    near copies costs comparisons in proportion to its size.
+    """
+    found = None
+    for turn in range(rounds):
+        rank = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "key", "bucket")
+        if found is None:
+            still = entries.withColumn("component", F.col("key"))
+        else:
+            groups = connected_components(found)
+            still = entries.join(groups, entries.key == groups.node, "left").withColumn("component", F.coalesce("component", "key")).drop("node")
+        pivots = still.groupBy("bucket").agg(
+            F.max(F.struct(rank.alias("rank"), "key", "size", "component")).alias("pivot"),
+            F.min("component").alias("least"),
+            F.max("component").alias("most"),
+        )
+        pairs = still.join(pivots.where("least < most").select("bucket", "pivot"), "bucket").where(
+            f"component <> pivot.component and 100 * least(size, pivot.size) >= {percent} * greatest(size, pivot.size)"
+        )
+        pairs = pairs.select(F.greatest("key", "pivot.key").alias("a"), F.least("key", "pivot.key").alias("b")).distinct()
+        new = saved(_verified(pairs, texts, similar), "similar-pairs")
+        found = new if found is None else found.union(new)
+    return found
+
+
 def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of `percent` or more.
 
@@ -94,11 +134,8 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     Equal sets are grouped first and go on as one. The others get HALVES ** 2 table
     keys from 2 * HALVES half keys: two sets meet in some table with a chance of
-    99.4% at a similarity of 0.8, and more above. In each table bucket, all are
-    compared with one of them on their full sets: first with the one that most
-    resemble, then, where a bucket still holds several groups, with one drawn at
-    random, ROUNDS times in all. So a group of near copies costs comparisons in
-    proportion to its size, and none is left out.
+    99.4% at a similarity of 0.8, and more above. Those that meet are compared on
+    their full sets (`link_by_pivots`), first with the one that most resemble.
 
     Rows that repeat a key count as linked; a row with a null key is kept alone.
     """
@@ -112,26 +149,7 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     texts = saved(texts.select("key", "text"), "compared-texts")
 
     links = linkable.join(classes.select(*same, F.col("key").alias("first")), same).where("key <> first").select("key", "first")
-    found = None
-    for turn in range(ROUNDS):
-        rank = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "key", "bucket")
-        if found is None:
-            open_entries = entries.withColumn("component", F.col("key"))
-        else:
-            groups = connected_components(found)
-            open_entries = entries.join(groups, entries.key == groups.node, "left").withColumn("component", F.coalesce("component", "key")).drop("node")
-        pivots = open_entries.groupBy("bucket").agg(
-            F.max(F.struct(rank.alias("rank"), "key", "n_shingles", "component")).alias("pivot"),
-            F.min("component").alias("least"),
-            F.max("component").alias("most"),
-        )
-        pairs = open_entries.join(pivots.where("least < most").select("bucket", "pivot"), "bucket").where(
-            f"component <> pivot.component and 100 * least(n_shingles, pivot.n_shingles) >= {percent} * greatest(n_shingles, pivot.n_shingles)"
-        )
-        pairs = pairs.select(F.greatest("key", "pivot.key").alias("a"), F.least("key", "pivot.key").alias("b")).distinct()
-        new = saved(_verified(pairs, texts, words, percent), "near-copies")
-        found = new if found is None else found.union(new)
-
+    found = link_by_pivots(entries, texts, similar_shingles(words, percent), percent)
     groups = connected_components(found.union(links.toDF("a", "b")))
     out = sketches.select("key", "n_shingles").join(groups, F.col("key") == F.col("node"), "left")
     out = out.withColumn("component_id", F.coalesce("component", "key"))
