@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.llm.tables import read_table
+from logsift.llm.tables import read_table, saved
 
 TRAINING_SENTENCES = 20_000  # of either label, about
-CALIBRATION_DOCUMENTS = 5_000
+TRAINING_DOCUMENTS = 8_000  # about so many labelled documents are learnt from
 SENTENCE_WORDS = 40
-LANDMARKS = 24
+LANDMARKS = 16
 ORDER = 3  # letters in a subsequence
 DECAY = 0.5  # for each letter that it spans
 POWER = 2  # makes close words count more
@@ -162,7 +162,7 @@ def train(labelled: DataFrame) -> Model | None:
     """A model from the columns text and toxic (boolean) of labelled documents; none without both labels.
 
     About TRAINING_SENTENCES from documents of either label train the machine,
-    and about CALIBRATION_DOCUMENTS documents the scores. The
+    and all documents the scores. The
     landmarks are the words that toxic documents' sentences have more often.
     """
 
@@ -173,12 +173,7 @@ def train(labelled: DataFrame) -> Model | None:
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["sentence", "toxic", "document"])
 
     labelled = labelled.select("text", "toxic", F.xxhash64("text").alias("document")).dropna()
-    documents = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    if len(documents) < 2:
-        return None
-    # A document has some ten sentences, so a tenth as many documents are enough of them.
-    some = labelled.sampleBy("toxic", {t: min(1.0, TRAINING_SENTENCES / 10 / n) for t, n in documents.items()}, seed=1)
-    found = some.mapInArrow(split, "sentence string, toxic boolean, document long")
+    found = labelled.mapInArrow(split, "sentence string, toxic boolean, document long")
     counts = {row.toxic: row["count"] for row in found.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
@@ -219,8 +214,7 @@ def train(labelled: DataFrame) -> Model | None:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(margins(batch.column(0).to_pylist()), pa.float64()), batch.column(1)], ["margin", "toxic"])
 
-    sample = labelled.sample(min(1.0, CALIBRATION_DOCUMENTS / sum(documents.values())), seed=3)
-    measured = sample.select("text", "toxic").mapInArrow(measure, "margin double, toxic boolean").toPandas()
+    measured = labelled.select("text", "toxic").mapInArrow(measure, "margin double, toxic boolean").toPandas()
     return model._replace(**dict(zip(("slope", "shift"), fit_scores(measured.margin.to_numpy(), measured.toxic.to_numpy(bool)), strict=True)))
 
 
@@ -236,8 +230,11 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     """
     known = labels.select(F.col(key).alias("_key"), (F.col(toxic) == 1).alias("toxic")).dropna().dropDuplicates(["_key"])
     source = documents if learn_from is None else documents.where(learn_from)
-    source = source.select(F.col(key).alias("_key"), F.col(text).alias("text"))
-    model = train(source.join(known, "_key"))
+    # Ids first: the few chosen ones are then sent to where the texts are.
+    known = saved(source.select(F.col(key).alias("_key")).join(known, "_key"), "labelled-ids")
+    chosen = F.broadcast(known.sample(min(1.0, TRAINING_DOCUMENTS / max(known.count(), 1)), seed=3))
+    texts = source.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(chosen, "_key")
+    model = train(saved(texts, "labelled-texts"))
     others = [c for c in documents.columns if c != text]
     if model is None:
         return documents.select(*others, F.lit(0.0).alias("score"))
