@@ -1,6 +1,6 @@
-"""Access-log analytics on Spark.
+"""Request-log analytics on Spark.
 
-Parse raw web-server access-log lines into a typed request table, account for
+Parse raw web-server request-log lines into a typed request table, account for
 malformed input, answer traffic questions (busiest clients and endpoints,
 distinct clients and days, response sizes, client errors by weekday), clean
 CSV exports of the request table and load them into a typed table, in batch,

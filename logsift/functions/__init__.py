@@ -1,4 +1,4 @@
-"""Built-in Spark column expressions for access-log and CSV parsing."""
+"""Built-in Spark column expressions for request-log and CSV parsing."""
 
 from logsift.functions.csv_text import NULL_MARKERS, null_if_marker, split_record, strip_trailing_cr
 from logsift.functions.requests import (

@@ -1,4 +1,4 @@
-"""Column expressions that read a raw access-log line by token position.
+"""Column expressions that read a raw request-log line by token position.
 
 A line is split at every single space character and empty tokens are kept,
 so a doubled space shifts every later field by one. Nothing here calls

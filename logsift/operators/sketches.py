@@ -24,7 +24,9 @@ TOP_K_TRACKED = 10_000
 def approx_distinct(col: Column | str, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) -> Column:
     """Estimated number of distinct non-NULL values (exact up to 2^lg_nom_entries)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_nom_entries))
+    # The sketch skips empty strings, so none is given to it; NULL stays NULL.
+    filled = F.concat(F.lit("="), c.cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(filled, lg_nom_entries))
 
 
 def approx_distinct_clients(requests: DataFrame) -> DataFrame:

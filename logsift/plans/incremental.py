@@ -1,8 +1,7 @@
 """Scheduled, incremental per-date traffic summary.
 
-Each run looks only at lines shipped since the previous run (with a small
-look-back for lines delivered at the boundary), counts every line_id once
-across all runs, and merges the changed dates into the summary. The
+Each run takes in the lines whose line_id no earlier run has seen, however late
+they arrive, and merges the changed dates into the summary. The
 summary equals daily_traffic_summary over every distinct line seen so far:
 requests, exact distinct clients, total bytes, client and server errors per
 date, NULL date one group.
@@ -26,7 +25,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +49,6 @@ STATE_SCHEMAS = {
     "lines": "line_id bigint, shipped_at timestamp, run_id string",
     "pairs": "client_ip string, timestamp date, run_id string",
 }
-# Lines shipped this long before the previous run's newest line are looked at again.
-DEFAULT_LOOKBACK = timedelta(hours=1)
 
 
 def _commits(spark: SparkSession, state_dir: str) -> list:
@@ -95,33 +91,29 @@ def run_incremental_daily_traffic(
     spark: SparkSession,
     lines: DataFrame,
     state_dir: str,
-    lookback: timedelta = DEFAULT_LOOKBACK,
 ) -> DataFrame:
-    """Process lines shipped since the last run and merge them into the summary.
+    """Process lines that no earlier run has seen and merge them into the summary.
 
-    `lines` is the whole line table as it stands (all lines shipped so far);
-    only its newest part is read. Returns the summary after this run.
+    `lines` is the whole line table as it stands (all lines shipped so far). Its
+    line ids are compared with those of all earlier runs, so a line counts however
+    late it arrives; texts are read only from the earliest new line on. Returns the
+    summary after this run.
     """
     commits = _commits(spark, state_dir)
     run_id = uuid.uuid4().hex
     run_no = (commits[-1]["run"] + 1) if commits else 1
     committed = [c["run_id"] for c in commits]
     last_high = commits[-1]["high_water_us"] if commits else None
-    since = None if last_high is None else last_high - int(lookback.total_seconds() * 1_000_000)
-    since_ts = None if since is None else F.timestamp_micros(F.lit(since))
-
-    candidates = lines if since is None else lines.where(F.col("shipped_at") >= since_ts)
-    ids = candidates.select("line_id", "shipped_at").dropDuplicates(["line_id"])
+    ids = lines.select("line_id", "shipped_at").dropDuplicates(["line_id"])
     seen = _read_runs(spark, state_dir, "lines", committed)
-    if seen is not None and since is not None:
-        # Only lines shipped in the look-back window can have been taken in before.
-        seen = seen.where(F.col("shipped_at") >= since_ts)
     new_ids = ids if seen is None else ids.join(seen.select("line_id"), "line_id", "left_anti")
 
     lines_path = os.path.join(state_dir, "lines", f"run_id={run_id}")
     new_ids.write.parquet(lines_path)
     taken = _read_runs(spark, state_dir, "lines", [run_id])
-    requests = parse_requests(candidates).join(taken.select("line_id"), "line_id", "left_semi")
+    earliest = taken.agg(F.unix_micros(F.min("shipped_at"))).first()[0]
+    new_lines = lines.where(F.col("shipped_at") >= F.timestamp_micros(F.lit(earliest or 0)))
+    requests = parse_requests(new_lines).join(taken.select("line_id"), "line_id", "left_semi")
 
     delta = requests.groupBy("timestamp").agg(
         F.count(F.lit(1)).alias("d_requests"),

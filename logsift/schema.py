@@ -1,4 +1,4 @@
-"""Column names and types shared by every stage of the access-log workflow."""
+"""Column names and types shared by every stage of the request-log workflow."""
 
 from __future__ import annotations
 

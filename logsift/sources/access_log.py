@@ -1,4 +1,4 @@
-"""Readers for raw access-log input.
+"""Readers for raw request-log input.
 
 Two layouts are supported:
 

@@ -270,3 +270,26 @@ def test_ingest_failures_commit_nothing(spark):
         lj.ingest_access_logs(spark, prose, out)
     with pytest.raises(FileNotFoundError):
         current_version_path(spark, out)
+
+
+def test_incremental_summary_counts_lines_that_land_late(spark, tmp_path):
+    """Made-up lines: one lands two days behind the newest processed line, one is delivered again."""
+    from logsift.plans.incremental import run_incremental_daily_traffic
+
+    def line(number, day):
+        value = f'10.0.0.{number} - - [0{day}/Mar/2024:10:00:00 +0000] "GET / HTTP/1.1" 200 5'
+        return number, "a.log", number, value, dt.datetime(2024, 3, day, 10, 1)
+
+    schema = "line_id long, log_file string, line_no long, value string, shipped_at timestamp"
+    state = str(tmp_path / "state")
+    run_incremental_daily_traffic(spark, spark.createDataFrame([line(1, 1), line(2, 4)], schema), state)
+    later = spark.createDataFrame([line(1, 1), line(2, 4), line(2, 4), line(3, 2)], schema)
+    rows = run_incremental_daily_traffic(spark, later, state).orderBy("timestamp").collect()
+    assert [(r["timestamp"].day, r["requests"], r["distinct_clients"]) for r in rows] == [(1, 1, 1), (2, 1, 1), (4, 1, 1)]
+
+
+def test_distinct_client_estimates_count_an_empty_client(spark):
+    from logsift.operators.sketches import approx_distinct_clients
+
+    requests = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "client_ip string")
+    assert approx_distinct_clients(requests).first()[0] == 3
