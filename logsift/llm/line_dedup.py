@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.llm.byte_hashes import LOWER, blocks, mix, shingle_hashes, span_hashes, word_spans
+from logsift.llm.byte_hashes import LOWER, blocks, mix, span_hashes, word_spans
 from logsift.llm.components import connected_components
 from logsift.llm.near_copies import link_by_pivots
 from logsift.llm.tables import read_table, saved
@@ -53,12 +53,14 @@ def _lines(rows: DataFrame) -> DataFrame:
                     continue
                 words = span_hashes(block.data, starts, ends, LOWER)
                 owned = np.repeat(long, sizes)
-                bounds, first, sizes = bounds[long], first[long], sizes[long]
+                bounds, sizes = bounds[long], sizes[long]
                 row = np.searchsorted(block.offsets, bounds, "right") - 1
                 breaks = np.concatenate([[0], np.cumsum(block.data == 10)])
                 number = breaks[bounds] - breaks[block.offsets[row]]
-                line = np.array([shingle_hashes(words[a : a + n], n)[0] for a, n in zip(first, sizes, strict=True)], np.uint64).view(np.int64)
-                parts = simhash_blocks(words[owned], np.cumsum(sizes) - sizes)
+                begin, words = np.cumsum(sizes) - sizes, words[owned]
+                place = (np.arange(len(words)) - np.repeat(begin, sizes)).astype(np.uint64)
+                line = mix(np.add.reduceat(mix(words + mix(place)), begin)).view(np.int64)
+                parts = simhash_blocks(words, begin)
                 columns = [batch.column(0).take(pa.array(row + block.row)), *map(pa.array, (number, line, sizes)), pa.array(list(parts), pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
