@@ -19,6 +19,7 @@ MIN_WORDS = 10
 PERCENT = 85
 BLOCKS = 6  # of 32 bits each
 _SEEDS = mix(np.arange(101, 101 + BLOCKS // 2, dtype=np.uint64))
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()  # each bit of a byte in a byte of its own
 
 
 def simhash_blocks(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -28,10 +29,12 @@ def simhash_blocks(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     their words share most bits, and if fewer than BLOCKS bits differ, a whole part.
     """
     sizes = np.diff(np.append(first, len(words)))
+    runs = np.flatnonzero((np.arange(len(words)) - np.repeat(first, sizes)) % 255 == 0)  # a byte can count so many words
+    begins = np.searchsorted(runs, first)
     out = np.empty((len(first), BLOCKS), np.int64)
     for k, seed in enumerate(_SEEDS):
-        bits = np.unpackbits(mix(words ^ seed).view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
+        counts = np.add.reduceat(_SPREAD[mix(words ^ seed).view(np.uint8).reshape(-1, 8)], runs, axis=0)
+        ones = np.add.reduceat(counts.view(np.uint8), begins, axis=0, dtype=np.int32)
         halves = np.packbits(2 * ones > sizes[:, None], axis=1).view(np.uint32)
         out[:, 2 * k : 2 * k + 2] = halves
     return out | (np.arange(BLOCKS) << 32)
@@ -67,19 +70,27 @@ def _lines(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(scan, f"key {rows.schema['key'].dataType.simpleString()}, number long, line long, size long, parts array<long>")
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Words to insert, delete or replace."""
-    same = min(len(a), len(b))
-    start = int(np.append(a[:same] != b[:same], True).argmax())
-    a, b = a[start:], b[start:]
-    same = min(len(a), len(b))
-    end = int(np.append((a[::-1][:same] != b[::-1][:same]), True).argmax())
-    a, b = a[: len(a) - end], b[: len(b) - end]
-    row = np.arange(len(b) + 1)
-    for i, word in enumerate(a):
-        new = np.append(i + 1, np.minimum(row[:-1] + (b != word), row[1:] + 1))
-        row = np.minimum.accumulate(new - np.arange(len(new))) + np.arange(len(new))
-    return int(row[-1])
+def edit_distance(a: list[int], b: list[int]) -> int:
+    """Words to insert, delete or replace.
+
+    One column of the distance table at a time, held as the bits of two numbers:
+    where the distance grows and where it falls from one word of `a` to the next.
+    """
+    if not a:
+        return len(b)
+    places: dict[int, int] = {}
+    for k, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << k
+    every, last, distance = (1 << len(a)) - 1, len(a) - 1, len(a)
+    grows, falls = every, 0
+    for word in b:
+        same = places.get(word, 0)
+        level = (((same & grows) + grows) ^ grows) | same | falls
+        more, less = falls | (every & ~(level | grows)), level & grows
+        distance += (more >> last & 1) - (less >> last & 1)
+        more, less = more << 1 | 1, less << 1
+        grows, falls = every & (less | ~(level | more)), every & more & level
+    return distance
 
 
 def _similar(texts: pa.Array, others: pa.Array) -> list[bool]:
@@ -87,7 +98,7 @@ def _similar(texts: pa.Array, others: pa.Array) -> list[bool]:
         for block in blocks(column):
             starts, ends, first = word_spans(block)
             hashes = span_hashes(block.data, starts, ends, LOWER)
-            yield from (hashes[lo:hi] for lo, hi in zip(first[:-1], first[1:], strict=True))
+            yield from (hashes[lo:hi].tolist() for lo, hi in zip(first[:-1], first[1:], strict=True))
 
     return [100 * edit_distance(a, b) <= (100 - PERCENT) * max(len(a), len(b)) for a, b in zip(words(texts), words(others), strict=True)]
 
@@ -108,7 +119,7 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     different = lines.groupBy("line", "size", "parts").agg(F.min(F.struct("key", "number")).alias("place"))
     different = saved(different.dropDuplicates(["line"]), "different-lines")
     parts = different.select(F.col("line").alias("key"), "size", F.explode("parts").alias("bucket"))
-    shared = saved(parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("weight")).where("weight > 1"), "shared-parts")
+    shared = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("weight")).where("weight > 1")
     entries = saved(parts.join(shared, "bucket"), "line-entries")
 
     wanted = different.join(entries.select(F.col("key").alias("line")).distinct(), "line", "left_semi")
