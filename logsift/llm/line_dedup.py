@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -70,13 +70,13 @@ def _lines(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(scan, f"key {rows.schema['key'].dataType.simpleString()}, number long, line long, size long, parts array<long>")
 
 
-def edit_distance(a: list[int], b: list[int]) -> int:
+def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
     """Words to insert, delete or replace.
 
     One column of the distance table at a time, held as the bits of two numbers:
     where the distance grows and where it falls from one word of `a` to the next.
     """
-    if not a:
+    if not len(a):
         return len(b)
     places: dict[int, int] = {}
     for k, word in enumerate(a):
@@ -103,6 +103,16 @@ def _similar(texts: pa.Array, others: pa.Array) -> list[bool]:
     return [100 * edit_distance(a, b) <= (100 - PERCENT) * max(len(a), len(b)) for a, b in zip(words(texts), words(others), strict=True)]
 
 
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def numbered_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    """The lines of each text that have the numbers given, from 0."""
+    out = []
+    for value, wanted in zip(texts.to_pylist(), numbers.to_pylist(), strict=True):
+        lines = value.split("\n")
+        out.append([lines[k] for k in wanted])
+    return pa.array(out, pa.list_(pa.string()))
+
+
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`documents` with each repeated line kept once, and the column n_removed_lines.
 
@@ -124,8 +134,8 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
 
     wanted = different.join(entries.select(F.col("key").alias("line")).distinct(), "line", "left_semi")
     wanted = wanted.groupBy("place.key").agg(F.collect_list(F.struct("place.number", "line")).alias("wanted"))  # no more than a document has lines
-    texts = rows.join(wanted, "key").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    texts = saved(texts.select(F.col("w.line").alias("key"), F.get("lines", F.col("w.number").cast("int")).alias("text")), "line-texts")
+    texts = rows.join(wanted, "key").select(F.explode(F.arrays_zip(F.col("wanted.line").alias("key"), numbered_lines("text", "wanted.number").alias("text"))).alias("line"))
+    texts = saved(texts.select("line.*"), "line-texts")
     groups = connected_components(link_by_pivots(entries, texts, _similar, PERCENT, rounds=2))
 
     places = different.join(groups, F.col("line") == F.col("node"), "left").select("line", "place", F.coalesce("component", "line").alias("group"))
