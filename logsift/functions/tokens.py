@@ -82,8 +82,14 @@ def unsigned_bigint(text: Column) -> Column:
     return F.when(text.rlike(UNSIGNED_DIGITS), text.try_cast("bigint"))
 
 
-# English three-letter month names, January first (matched in any letter case).
-MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+# English three-letter month names (matched in any letter case), each with its number.
+MONTH_NUMBERS = "jan01feb02mar03apr04may05jun06jul07aug08sep09oct10nov11dec12"
+
+
+def _month(stamp: Column) -> Column:
+    """The two digits of the stamp's month; no number for an unknown name."""
+    at = F.instr(F.lit(MONTH_NUMBERS), F.lower(F.substring(stamp, 4, 3)))
+    return F.when(at > 0, F.substring(F.lit(MONTH_NUMBERS), at + 3, 2))
 
 
 def _days_in_month(year: Column, month: Column) -> Column:
@@ -106,16 +112,13 @@ def log_date(stamp: Column) -> Column:
 
     The time of day must be valid but is dropped, and no zone conversion is
     made. Month names match in any letter case; impossible dates (31/Apr,
-    29/Feb of a common year), year 0000 and hours past 23 give NULL. The
-    check is plain arithmetic on the digits, so the result does not depend on
-    the session's time zone or date-parser settings.
+    29/Feb of a common year), year 0000 and hours past 23 give NULL. The cast
+    reads plain yyyy-MM-dd text, so the result does not depend on the
+    session's time zone or date-parser settings.
     """
-    day = F.substring(stamp, 1, 2).try_cast("int")
-    month = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(F.substring(stamp, 4, 3))
-    ).cast("int")
-    year = F.substring(stamp, 8, 4).try_cast("int")
-    return F.when(stamp.rlike(LOG_DATE_SHAPE), calendar_date(year, month, day))
+    year = F.substring(stamp, 8, 4)
+    written = F.concat(year, F.lit("-"), _month(stamp), F.lit("-"), F.substring(stamp, 1, 2))
+    return F.when(stamp.rlike(LOG_DATE_SHAPE) & (year != "0000"), written.try_cast("date"))
 
 
 def log_hour(stamp: Column) -> Column:
@@ -137,9 +140,7 @@ def log_instant(stamp: Column, offset_token: Column) -> Column:
         log_date(stamp).isNotNull() & offset_token.rlike(OFFSET_SHAPE),
         F.make_timestamp(
             F.substring(stamp, 8, 4).try_cast("int"),
-            F.array_position(
-                F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(F.substring(stamp, 4, 3))
-            ).cast("int"),
+            _month(stamp).try_cast("int"),
             F.substring(stamp, 1, 2).try_cast("int"),
             parts[0],
             parts[1],
@@ -147,3 +148,22 @@ def log_instant(stamp: Column, offset_token: Column) -> Column:
             zone,
         ),
     )
+
+
+# Any UTC offset that a clock can show: sign, hh 00-23, mm 00-59, closing bracket.
+CLOCK_OFFSET_SHAPE = r"\A[+-]([01][0-9]|2[0-3])[0-5][0-9]\]\z"
+
+
+def log_second(stamp: Column, offset_token: Column) -> Column:
+    """The request's time in seconds since 1970 UTC; NULL unless stamp and offset are well-formed."""
+
+    def digits(text: Column, at: int) -> Column:
+        return F.substring(text, at, 2).try_cast("int")
+
+    clock = digits(stamp, 13) * 3600 + digits(stamp, 16) * 60 + digits(stamp, 19)
+    offset = digits(offset_token, 2) * 3600 + digits(offset_token, 4) * 60
+    ahead = F.when(F.substring(offset_token, 1, 1) == "-", -offset).otherwise(offset)
+    return F.when(
+        offset_token.rlike(CLOCK_OFFSET_SHAPE),
+        F.unix_date(log_date(stamp)).cast("bigint") * 86400 + clock - ahead,
+    )

@@ -8,7 +8,7 @@ shuffle, so a hot client or endpoint is reduced to one row per task first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.requests import (
@@ -82,9 +82,12 @@ def response_size_stats(requests: DataFrame) -> DataFrame:
 
 
 def response_sizes_sorted(requests: DataFrame) -> DataFrame:
-    """Every response size, largest first, duplicates kept and NULLs last."""
-    return requests.select(F.col("response_size").cast("bigint").alias("response_size")).orderBy(
-        F.col("response_size").desc_nulls_last()
+    """Every response size, largest first, duplicates kept and NULLs last.
+
+    Equal sizes are ordered by line_id, so that a very common size is spread over several tasks.
+    """
+    return requests.orderBy(F.col("response_size").desc_nulls_last(), "line_id").select(
+        F.col("response_size").cast("bigint").alias("response_size")
     )
 
 
@@ -352,7 +355,7 @@ def weekly_client_retention(requests: DataFrame) -> DataFrame:
     """Per ISO week (Monday start): distinct clients, those also seen the week before, and their share.
 
     Works on distinct (week, client) pairs, so a hot client is one row per
-    week; the self-join on (client, week) pairs each week with the one before.
+    week; a client's previous week comes from a window over those few rows.
     Requests without a readable date are left out.
     """
     pairs = (
@@ -360,13 +363,10 @@ def weekly_client_retention(requests: DataFrame) -> DataFrame:
         .select(F.date_trunc("week", "timestamp").cast("date").alias("week_start"), "client_ip")
         .distinct()
     )
-    seen_before = pairs.select(
-        F.date_add("week_start", 7).alias("week_start"), "client_ip", F.lit(True).alias("returning")
-    )
-    joined = pairs.join(seen_before, ["week_start", "client_ip"], "left")
-    per_week = joined.groupBy("week_start").agg(
-        F.count(F.lit(1)).alias("clients"),
-        F.count_if(F.coalesce(F.col("returning"), F.lit(False))).alias("returning_clients"),
+    before = F.lag("week_start").over(Window.partitionBy("client_ip").orderBy("week_start"))
+    returning = F.coalesce(F.date_diff("week_start", before) == 7, F.lit(False))
+    per_week = pairs.withColumn("returning", returning).groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("clients"), F.count_if("returning").alias("returning_clients")
     )
     return per_week.withColumn(
         "return_share", F.col("returning_clients").cast("double") / F.col("clients").cast("double")

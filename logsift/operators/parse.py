@@ -22,6 +22,7 @@ def parse_requests(
     dedupe: bool = True,
     with_hour: bool = False,
     with_instant: bool = False,
+    with_second: bool = False,
 ) -> DataFrame:
     """One typed request per valid line.
 
@@ -55,6 +56,8 @@ def parse_requests(
         fields.append(
             tk.log_instant(stamp, tk.token(F.col("_t"), tk.OFFSET_TOKEN)).alias("instant")
         )
+    if with_second:
+        fields.append(tk.log_second(stamp, tk.token(F.col("_t"), tk.OFFSET_TOKEN)).alias("second"))
     parsed = (
         lines.where(tk.is_valid_line("value"))
         .select("line_id", *keep, toks.alias("_t"))

@@ -17,6 +17,7 @@ from logsift.operators import lines as ln
 from logsift.operators import sessions as ss
 from logsift.operators import sketches as sk
 from logsift.operators import validation as va
+from logsift.operators import visitors as vi
 from logsift.operators.parse import parse_numeric_fields, parse_request_date, parse_requests
 from logsift.operators.quantiles import approx_quantiles, nearest_rank_quantiles
 from logsift.plans.layout import access_lines, loaded_requests, log_files
@@ -26,6 +27,11 @@ def _requests(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return parse_requests(access_lines(spark, tables_dir), **kw)
 
 
+def _columns(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame:
+    """The named columns of every request, re-delivered copies removed by a hash aggregate."""
+    return _requests(spark, tables_dir, dedupe=False).select("line_id", *names).distinct()
+
+
 def _all_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed requests for jobs that return every column.
 
@@ -130,35 +136,35 @@ def distinct_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.response_size_stats(_requests(spark, tables_dir))
+    return an.response_size_stats(_columns(spark, tables_dir, "response_size"))
 
 
 def response_sizes_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.response_sizes_sorted(_requests(spark, tables_dir))
+    return an.response_sizes_sorted(_columns(spark, tables_dir, "response_size"))
 
 
 def largest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.largest_responses(_requests(spark, tables_dir))
+    return an.largest_responses(_columns(spark, tables_dir, "response_size"))
 
 
 def client_errors_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.client_errors_by_weekday(_requests(spark, tables_dir))
+    return an.client_errors_by_weekday(_columns(spark, tables_dir, "timestamp", "status_code"))
 
 
 def peak_error_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.peak_error_weekday(an.client_errors_by_weekday(_requests(spark, tables_dir)))
+    return an.peak_error_weekday(an.client_errors_by_weekday(_columns(spark, tables_dir, "timestamp", "status_code")))
 
 
 def client_errors_by_weekday_and_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.client_errors_by_weekday_and_status(_requests(spark, tables_dir))
+    return an.client_errors_by_weekday_and_status(_columns(spark, tables_dir, "timestamp", "status_code"))
 
 
 def weekday_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.weekday_traffic(_requests(spark, tables_dir))
+    return an.weekday_traffic(_columns(spark, tables_dir, "timestamp", "status_code"))
 
 
 def daily_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.daily_traffic_summary(_requests(spark, tables_dir))
+    return an.daily_traffic_summary(_columns(spark, tables_dir, "timestamp", "client_ip", "response_size", "status_code"))
 
 
 def hourly_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,62 +172,62 @@ def hourly_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_size_stats_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.response_size_stats_by_status(_requests(spark, tables_dir))
+    return an.response_size_stats_by_status(_columns(spark, tables_dir, "response_size", "status_code"))
 
 
 def response_size_stats_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.response_size_stats_by_day(_requests(spark, tables_dir))
+    return an.response_size_stats_by_day(_columns(spark, tables_dir, "response_size", "timestamp"))
 
 
 def static_asset_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.static_asset_share(_requests(spark, tables_dir))
+    return an.static_asset_share(_columns(spark, tables_dir, "endpoint", "response_size"))
 
 
 def status_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.status_code_counts(_requests(spark, tables_dir))
+    return an.status_code_counts(_columns(spark, tables_dir, "status_code", "response_size"))
 
 
 def method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.method_counts(_requests(spark, tables_dir))
+    return an.method_counts(_columns(spark, tables_dir, "method", "status_code"))
 
 
 def client_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.client_activity_span(_requests(spark, tables_dir))
+    return an.client_activity_span(_columns(spark, tables_dir, "client_ip", "timestamp", "status_code"))
 
 
 # --- top-k ----------------------------------------------------------------------
 
 
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.top_clients(_requests(spark, tables_dir))
+    return an.top_clients(_columns(spark, tables_dir, "client_ip"))
 
 
 def top_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.top_endpoints(_requests(spark, tables_dir))
+    return an.top_endpoints(_columns(spark, tables_dir, "endpoint"))
 
 
 def top_endpoints_no_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.top_endpoints_no_files(_requests(spark, tables_dir))
+    return an.top_endpoints_no_files(_columns(spark, tables_dir, "endpoint"))
 
 
 def top_clients_by_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.top_clients_by_bytes(_requests(spark, tables_dir))
+    return an.top_clients_by_bytes(_columns(spark, tables_dir, "client_ip", "response_size"))
 
 
 def top_error_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.top_error_endpoints(_requests(spark, tables_dir))
+    return an.top_error_endpoints(_columns(spark, tables_dir, "endpoint", "status_code"))
 
 
 def top_error_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.top_error_clients(_requests(spark, tables_dir))
+    return an.top_error_clients(_columns(spark, tables_dir, "client_ip", "status_code"))
 
 
 def top_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.top_clients_per_day(_requests(spark, tables_dir))
+    return an.top_clients_per_day(_columns(spark, tables_dir, "client_ip", "timestamp"))
 
 
 def top_endpoints_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.top_endpoints_per_day(_requests(spark, tables_dir))
+    return an.top_endpoints_per_day(_columns(spark, tables_dir, "endpoint", "timestamp"))
 
 
 def top_clients_per_server(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,19 +276,46 @@ def loaded_table_daily_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 def endpoint_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Endpoints with at least 20 requests, with their client and server error share."""
-    return an.endpoint_error_rates(_requests(spark, tables_dir))
+    return an.endpoint_error_rates(_columns(spark, tables_dir, "endpoint", "status_code"))
 
 
 def daily_status_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per date split by status class."""
-    return an.daily_status_classes(_requests(spark, tables_dir))
+    return an.daily_status_classes(_columns(spark, tables_dir, "timestamp", "status_code"))
 
 
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client, sessions split at 30 minutes without a request."""
-    return ss.client_sessions(_requests(spark, tables_dir, with_instant=True))
+    requests = _requests(spark, tables_dir, dedupe=False, with_instant=True)
+    return ss.client_sessions(requests.select("line_id", "client_ip", "instant", "response_size").distinct())
 
 
 def weekly_client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ISO week, distinct clients and how many were also seen the week before."""
     return an.weekly_client_retention(_requests(spark, tables_dir, dedupe=False))
+
+
+def top_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent user agents, to spot crawlers and bots."""
+    return vi.top_user_agents(access_lines(spark, tables_dir))
+
+
+def referring_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct clients per site that sent visitors."""
+    return vi.referring_sites(access_lines(spark, tables_dir))
+
+
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages refer visitors to missing pages, and how often."""
+    return vi.broken_links(access_lines(spark, tables_dir))
+
+
+def missing_log_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days without any request, per server."""
+    return vi.missing_log_days(access_lines(spark, tables_dir))
+
+
+def client_peak_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, the most requests within any 60 seconds, and when."""
+    requests = _requests(spark, tables_dir, dedupe=False, with_second=True)
+    return vi.client_peak_rates(requests.select("line_id", "client_ip", "second").distinct())

@@ -488,6 +488,62 @@ FROM pairs p LEFT JOIN pairs q
 GROUP BY 1
 """
 
+_COMBINED = _PARSED + r"""
+, ends AS (
+  SELECT DISTINCT line_id, regexp_extract(value,
+         '(?s)" [^ "]+ [^ "]+ "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"\r?\z', ['referrer', 'user_agent']) AS q
+  FROM access_lines
+  WHERE regexp_matches(value, '(?s)" [^ "]+ [^ "]+ "(?:[^"\\]|\\.)*" "(?:[^"\\]|\\.)*"\r?\z')
+)
+"""
+
+BUSIEST_USER_AGENTS = _COMBINED + r"""
+SELECT q.user_agent AS user_agent, count(*) AS count FROM ends GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10
+"""
+
+SITES_THAT_REFER = _COMBINED + r"""
+, sites AS (
+  SELECT client_ip, regexp_extract(q.referrer, '(?s)\A[A-Za-z0-9+.-]+://([^/?#]+)', 1) AS site
+  FROM parsed JOIN ends USING (line_id)
+)
+SELECT translate(site, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS site,
+       count(*) AS requests, count(DISTINCT client_ip) AS clients
+FROM sites WHERE site <> '' GROUP BY 1
+"""
+
+LINKS_TO_MISSING_PAGES = _COMBINED + r"""
+SELECT q.referrer AS referrer, endpoint, count(*) AS requests, count(DISTINCT client_ip) AS clients,
+       max("timestamp") AS last_day
+FROM parsed JOIN ends USING (line_id)
+WHERE status_code = 404 AND q.referrer NOT IN ('', '-') GROUP BY 1, 2
+"""
+
+DAYS_WITHOUT_LOG = _PARSED + r"""
+, days AS (
+  SELECT DISTINCT string_split(log_file, '/')[-2] AS server, "timestamp" AS day
+  FROM parsed WHERE "timestamp" IS NOT NULL
+), gaps AS (
+  SELECT server, day, lag(day) OVER (PARTITION BY server ORDER BY day) AS earlier FROM days
+)
+SELECT server, earlier + 1 AS first_day, day - 1 AS last_day, day - earlier - 1 AS missing_days
+FROM gaps WHERE day - earlier > 1
+"""
+
+PEAK_RATE_PER_CLIENT = _PARSED + r"""
+, timed AS (
+  SELECT client_ip, CAST(epoch("timestamp") AS BIGINT) + 3600 * CAST(substr(t[4], 14, 2) AS INT)
+         + 60 * CAST(substr(t[4], 17, 2) AS INT) + CAST(substr(t[4], 20, 2) AS INT)
+         - CAST(t[5][1] || '1' AS INT) * (3600 * CAST(t[5][2:3] AS INT) + 60 * CAST(t[5][4:5] AS INT)) AS s
+  FROM tok JOIN parsed USING (line_id)
+  WHERE "timestamp" IS NOT NULL AND regexp_full_match(t[5], '[+-]([01][0-9]|2[0-3])[0-5][0-9]\]')
+), rates AS (
+  SELECT client_ip, s, count(*) OVER (PARTITION BY client_ip ORDER BY s RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING) AS n
+  FROM timed
+)
+SELECT client_ip, n AS peak_requests, CAST(make_timestamp(s * 1000000) AS TIMESTAMP) AS peak_start
+FROM rates QUALIFY row_number() OVER (PARTITION BY client_ip ORDER BY n DESC, s) = 1
+"""
+
 # --- CSV exports ------------------------------------------------------------------------
 
 _CSV_SPLIT = r"""
