@@ -14,8 +14,8 @@ stop and restart resumes without loss or duplicates.
   the answer, e.g. ten clients) to a new folder; readers take the newest.
 
 The de-duplication state holds every line_id seen, because a copy may be
-re-delivered at any time and no line may be dropped for lateness; with
-large inputs use the RocksDB state store provider for it.
+re-delivered at any time and no line may be dropped for lateness. Unless the
+session names another state store, it is kept on disk by RocksDB, not in memory.
 """
 
 from __future__ import annotations
@@ -39,6 +39,15 @@ DEFAULT_TRIGGER: Mapping[str, object] = {"availableNow": True}
 # A request is late for its date from 00:00 UTC of the fourth day after it.
 LATENESS_DAYS = 4
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Use RocksDB for state, unless the session already names a state store."""
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+
 
 def read_line_stream(
     spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
@@ -51,6 +60,7 @@ def read_line_stream(
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger) -> StreamingQuery:
+    _keep_state_on_disk(df.sparkSession)
     return (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -102,6 +112,7 @@ def _snapshot_sink(
         target = os.path.join(out_dir, f"batch={batch_id:012d}", f"attempt={uuid.uuid4().hex}")
         answer(batch).write.parquet(target)
 
+    _keep_state_on_disk(result.sparkSession)
     return (
         result.writeStream.outputMode("complete")
         .foreachBatch(write_batch)
@@ -229,6 +240,7 @@ def start_daily_traffic(
             os.path.join(closed_dir, f"batch={batch_id:012d}", attempt)
         )
 
+    _keep_state_on_disk(lines.sparkSession)
     return (
         per_day.writeStream.outputMode("complete")
         .foreachBatch(write_batch)
@@ -247,8 +259,10 @@ def _snapshot_before(spark: SparkSession, snapshots: str, batch_id: int) -> Data
     """The newest snapshot written by an earlier micro-batch, if any."""
     try:
         snaps = spark.read.parquet(snapshots).where(F.col("batch") < batch_id)
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
+            return None
+        raise
     latest = snaps.agg(F.max("batch").alias("b")).first()["b"]
     if latest is None:
         return None
