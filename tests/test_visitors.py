@@ -39,5 +39,5 @@ def test_visitor_reports(spark):
 
 def test_peak_rate_ends_before_the_sixtieth_second(spark):
     rates = vi.client_peak_rates(parse_requests(_log(spark), with_second=True))
-    peaks = {r.client_ip: (r.peak_requests, r.peak_start) for r in rates.collect()}
-    assert peaks == {"192.0.2.1": (3, dt.datetime(2024, 3, 1, 9, 0, 50)), "192.0.2.2": (1, dt.datetime(2024, 3, 5, 9, 0))}
+    peaks = {r.client_ip: (r.peak_requests, r.peak_start) for r in rates.withColumn("peak_start", rates.peak_start.cast("string")).collect()}
+    assert peaks == {"192.0.2.1": (3, "2024-03-01 09:00:50"), "192.0.2.2": (1, "2024-03-05 09:00:00")}
