@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.combined import REFERRER, USER_AGENT, is_combined, quoted_field, site_of
 from logsift.functions.requests import server_of
+from logsift.operators.analytics import not_asset
 from logsift.operators.parse import parse_requests
 
 
@@ -70,3 +71,20 @@ def client_peak_rates(requests: DataFrame, seconds: int = 60) -> DataFrame:
     rates = parts.withColumn("rate", F.sum("n").over(ahead)).where("part = own")
     best = rates.groupBy("client_ip").agg(F.max(F.struct("rate", (-F.col("second")).alias("earliest"))).alias("best"))
     return best.select("client_ip", F.col("best.rate").alias("peak_requests"), F.timestamp_seconds(-F.col("best.earliest")).alias("peak_start"))
+
+
+def page_transitions(requests: DataFrame, seconds: int = 1800) -> DataFrame:
+    """How often each page is asked for after each other page, or as a visit's first (from_endpoint NULL).
+
+    Takes parsed requests with `second`, log_file and line_no. The page before is the
+    same client's latest one, at most `seconds` earlier. Time is cut into parts `seconds`
+    long, and each part also gets the one before; so a client with very many requests is
+    spread over many small windows.
+    """
+    pages = requests.where(not_asset() & F.col("second").isNotNull())
+    own = F.floor(F.col("second") / seconds)
+    parts = pages.withColumn("own", own).withColumn("part", F.explode(F.array("own", F.col("own") + 1)))
+    in_order = Window.partitionBy("client_ip", "part").orderBy("second", "log_file", "line_no", "line_id")
+    steps = parts.withColumn("before", F.lag(F.struct("second", "endpoint")).over(in_order)).where("part = own")
+    came_from = F.when(F.col("second") - F.col("before.second") <= seconds, F.col("before.endpoint"))
+    return steps.groupBy(came_from.alias("from_endpoint"), F.col("endpoint").alias("to_endpoint")).agg(F.count(F.lit(1)).alias("requests"))

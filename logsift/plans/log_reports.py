@@ -319,3 +319,9 @@ def client_peak_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client, the most requests within any 60 seconds, and when."""
     requests = _requests(spark, tables_dir, dedupe=False, with_second=True)
     return vi.client_peak_rates(requests.select("line_id", "client_ip", "second").distinct())
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How visitors move from page to page."""
+    requests = _requests(spark, tables_dir, keep=("log_file", "line_no"), dedupe=False, with_second=True)
+    return vi.page_transitions(requests.select("line_id", "client_ip", "endpoint", "second", "log_file", "line_no").distinct())

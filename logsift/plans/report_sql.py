@@ -529,14 +529,19 @@ SELECT server, earlier + 1 AS first_day, day - 1 AS last_day, day - earlier - 1
 FROM gaps WHERE day - earlier > 1
 """
 
-PEAK_RATE_PER_CLIENT = _PARSED + r"""
+# Requests with their time in seconds since 1970.
+_TIMED = _PARSED + r"""
 , timed AS (
-  SELECT client_ip, CAST(epoch("timestamp") AS BIGINT) + 3600 * CAST(substr(t[4], 14, 2) AS INT)
+  SELECT parsed.*, CAST(epoch("timestamp") AS BIGINT) + 3600 * CAST(substr(t[4], 14, 2) AS INT)
          + 60 * CAST(substr(t[4], 17, 2) AS INT) + CAST(substr(t[4], 20, 2) AS INT)
          - CAST(t[5][1] || '1' AS INT) * (3600 * CAST(t[5][2:3] AS INT) + 60 * CAST(t[5][4:5] AS INT)) AS s
   FROM tok JOIN parsed USING (line_id)
   WHERE "timestamp" IS NOT NULL AND regexp_full_match(t[5], '[+-]([01][0-9]|2[0-3])[0-5][0-9]\]')
-), rates AS (
+)
+"""
+
+PEAK_RATE_PER_CLIENT = _TIMED + r"""
+, rates AS (
   SELECT client_ip, s, count(*) OVER (PARTITION BY client_ip ORDER BY s RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING) AS n
   FROM timed
 )
@@ -544,6 +549,16 @@ SELECT client_ip, n AS peak_requests, CAST(make_timestamp(s * 1000000) AS TIMEST
 FROM rates QUALIFY row_number() OVER (PARTITION BY client_ip ORDER BY n DESC, s) = 1
 """
 
+PAGE_STEPS = _TIMED + r"""
+, steps AS (
+  SELECT endpoint, s, lag(endpoint) OVER visit AS page, lag(s) OVER visit AS page_s
+  FROM timed WHERE NOT regexp_matches(endpoint, '\.(jpg|png|css|js|ico)$')
+  WINDOW visit AS (PARTITION BY client_ip ORDER BY s, log_file, line_no, line_id)
+)
+SELECT CASE WHEN s - page_s <= 1800 THEN page END AS from_endpoint, endpoint AS to_endpoint, count(*) AS requests
+FROM steps GROUP BY 1, 2
+"""
+
 # --- CSV exports ------------------------------------------------------------------------
 
 _CSV_SPLIT = r"""
@@ -682,3 +697,20 @@ SELECT client_ip, "timestamp", method, endpoint,
        TRY_CAST(status_code AS INTEGER), TRY_CAST(response_size AS INTEGER)
 FROM parsed WHERE (SELECT n FROM misfits) = 0
 """
+
+_REQUEST_VALUES = f'''"timestamp", {", ".join(map(_marker_null, ("client_ip", "method", "endpoint")))}, status_code, response_size'''
+
+RECONCILED_DAYS = _PARSED + f"""
+, logged AS (SELECT {_REQUEST_VALUES} FROM parsed), loaded AS (SELECT {_REQUEST_VALUES} FROM loaded_requests),
+missing AS (SELECT * FROM logged EXCEPT ALL SELECT * FROM loaded),
+surplus AS (SELECT * FROM loaded EXCEPT ALL SELECT * FROM logged),
+sides AS (
+  SELECT "timestamp", 1 AS l, 0 AS t, 0 AS m, 0 AS s FROM logged
+  UNION ALL SELECT "timestamp", 0, 1, 0, 0 FROM loaded
+  UNION ALL SELECT "timestamp", 0, 0, 1, 0 FROM missing
+  UNION ALL SELECT "timestamp", 0, 0, 0, 1 FROM surplus
+)
+SELECT "timestamp", sum(l)::BIGINT AS log_requests, sum(t)::BIGINT AS table_rows,
+       sum(m)::BIGINT AS missing_rows, sum(s)::BIGINT AS surplus_rows
+FROM sides GROUP BY 1
+"""

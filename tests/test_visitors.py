@@ -6,6 +6,7 @@ import datetime as dt
 
 from logsift.operators import visitors as vi
 from logsift.operators.parse import parse_requests
+from logsift.plans.load_jobs import reconcile_requests
 
 
 def _line(second: str, status: int, end: str, client: str = "192.0.2.1", day: str = "01") -> str:
@@ -41,3 +42,23 @@ def test_peak_rate_ends_before_the_sixtieth_second(spark):
     rates = vi.client_peak_rates(parse_requests(_log(spark), with_second=True))
     peaks = {r.client_ip: (r.peak_requests, r.peak_start) for r in rates.withColumn("peak_start", rates.peak_start.cast("string")).collect()}
     assert peaks == {"192.0.2.1": (3, "2024-03-01 09:00:50"), "192.0.2.2": (1, "2024-03-05 09:00:00")}
+
+
+def test_page_transitions(spark):
+    # Requests made up for the test: a reload, a page just within and one just beyond 30 minutes, an asset, an unreadable time.
+    rows = [(1, "a", "/x", 10), (2, "a", "/x", 10), (3, "a", "/y.css", 20), (4, "a", "/y", 1810), (5, "a", "/x", 3611), (6, "b", "/y", 11), (7, "b", "/x", None)]
+    requests = spark.createDataFrame([(*r, "log", r[0]) for r in rows], "line_id long, client_ip string, endpoint string, second long, log_file string, line_no long")
+    found = {(r.from_endpoint, r.to_endpoint): r.requests for r in vi.page_transitions(requests).collect()}
+    assert found == {(None, "/x"): 2, ("/x", "/x"): 1, ("/x", "/y"): 1, (None, "/y"): 1}
+
+
+def test_reconciled_requests(spark, tmp_path):
+    day = dt.date(2024, 3, 1)
+    columns = "client_ip string, timestamp date, method string, endpoint string, status_code {0}, response_size {0}"
+    thrice, odd = ("a", day, "GET", "/x", 200, 1), ("a", None, "GET", "null", None, 1)
+    log = spark.createDataFrame([thrice, thrice, thrice, odd], columns.format("long"))
+    table = spark.createDataFrame([thrice, ("a", None, "GET", None, None, 1), ("b", day, "GET", "/x", 200, 1)], columns.format("int"))
+    found = {r.timestamp: tuple(r)[1:] for r in reconcile_requests(log, table, str(tmp_path / "out")).collect()}
+    assert found == {day: (3, 2, 2, 1), None: (1, 1, 0, 0)}
+    listed = spark.read.parquet(str(tmp_path / "out" / "differs=true"))
+    assert {(r.client_ip, r.log_requests, r.table_rows) for r in listed.collect()} == {("a", 3, 1), ("b", 0, 1)}
