@@ -6,43 +6,77 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.llm.byte_hashes import LOWER, blocks, mix, span_hashes, word_spans
 from logsift.llm.components import connected_components
-from logsift.llm.near_copies import link_by_pivots
+from logsift.llm.near_copies import link_within_buckets, parity_marks
 from logsift.llm.tables import read_table, saved
 
 MIN_WORDS = 10
 PERCENT = 85
-BLOCKS = 6  # of 32 bits each
-_SEEDS = mix(np.arange(101, 101 + BLOCKS // 2, dtype=np.uint64))
-_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()  # each bit of a byte in a byte of its own
+MARKS = 4  # longs in the marks of a line
+SAMPLE = 4000  # documents that tell how common words are, about
+CELLS = 1 << 20
 
 
-def simhash_blocks(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each run of word hashes that begins at `first`, the BLOCKS parts of its SimHash.
+def _most_edits(size: np.ndarray) -> np.ndarray:
+    """Words that may change between two lines, of which the longer has `size` words."""
+    return (100 - PERCENT) * size // 100
 
-    Each bit says whether most of the words have it; so lines that share most of
-    their words share most bits, and if fewer than BLOCKS bits differ, a whole part.
-    """
-    sizes = np.diff(np.append(first, len(words)))
-    runs = np.flatnonzero((np.arange(len(words)) - np.repeat(first, sizes)) % 255 == 0)  # a byte can count so many words
-    begins = np.searchsorted(runs, first)
-    out = np.empty((len(first), BLOCKS), np.int64)
-    for k, seed in enumerate(_SEEDS):
-        counts = np.add.reduceat(_SPREAD[mix(words ^ seed).view(np.uint8).reshape(-1, 8)], runs, axis=0)
-        ones = np.add.reduceat(counts.view(np.uint8), begins, axis=0, dtype=np.int32)
-        halves = np.packbits(2 * ones > sizes[:, None], axis=1).view(np.uint32)
-        out[:, 2 * k : 2 * k + 2] = halves
-    return out | (np.arange(BLOCKS) << 32)
+
+def _cells(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(CELLS)).astype(np.int64)
+
+
+def word_commonness(texts: DataFrame) -> np.ndarray:
+    """How common the words of each of CELLS cells are in a sample of the column `text`, from 0 to 255."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                starts, ends, _ = word_spans(block)
+                cells, times = np.unique(_cells(span_hashes(block.data, starts, ends, LOWER)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(times)], ["cell", "times"])
+
+    sample = texts.select("text").sample(min(1.0, SAMPLE / max(texts.count(), 1)), seed=5)
+    found = sample.mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
+    out = np.zeros(CELLS, np.uint8)
+    out[found["cell"].to_numpy()] = np.minimum(8 * np.log2(1 + found["times"].to_numpy()), 255)
+    return out
 
 
-def _lines(rows: DataFrame) -> DataFrame:
-    """Of (key, text): key, number, hash, size and SimHash parts of each line of MIN_WORDS words or more."""
-    names = ["key", "number", "line", "size", "parts"]
+def rare_pairs(words: np.ndarray, first: np.ndarray, commonness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, a run of word hashes that begins at `first`: its rarest pairs of neighbouring words, and how many they are.
+
+    An edit breaks two pairs at most, or one if it inserts a word. So of one pair
+    more than the allowed edits can break, one is left; and the rarest pair that two
+    similar lines have in common is among those of both, whatever counts as rare.
+    """
+    sizes = np.diff(np.append(first, len(words)))
+    row = np.repeat(np.arange(len(first)), sizes)
+    inner = np.flatnonzero(row[1:] == row[:-1])
+    common = commonness[_cells(words)].astype(np.uint64)
+    pairs = (common[inner] + common[inner + 1]) << np.uint64(54) | mix(words[inner] + mix(words[inner + 1])) >> np.uint64(10)
+    row = row[inner]
+    order = np.lexsort((pairs, row))
+    pairs = pairs[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    chosen = place < np.maximum(2 * _most_edits(sizes) + 1, 2 * _most_edits(sizes + 1))[row]
+    chosen[1:] &= (pairs[1:] != pairs[:-1]) | (row[1:] != row[:-1])
+    short = (mix(pairs[chosen]) >> np.uint64(32)).astype(np.uint32).view(np.int32)  # half the space; a chance match costs a comparison
+    return short, np.bincount(row[chosen], minlength=len(first))
+
+
+def _lines(rows: DataFrame, least: int) -> DataFrame:
+    """Of (key, text): key, number, hash, size, marks and rare word pairs of each line of `least` words or more.
+
+    Lines so short that no word may change have no marks and pairs.
+    """
+    names = ["key", "number", "line", "size", "marks", "pairs"]
+    commonness = word_commonness(rows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,7 +85,7 @@ def _lines(rows: DataFrame) -> DataFrame:
                 bounds = np.union1d(np.flatnonzero(block.data == 10) + 1, block.offsets[:-1])
                 first = np.searchsorted(starts, bounds)
                 sizes = np.diff(np.append(first, len(starts)))
-                long = sizes >= MIN_WORDS
+                long = sizes >= least
                 if not long.any():
                     continue
                 words = span_hashes(block.data, starts, ends, LOWER)
@@ -63,11 +97,21 @@ def _lines(rows: DataFrame) -> DataFrame:
                 begin, words = np.cumsum(sizes) - sizes, words[owned]
                 place = (np.arange(len(words)) - np.repeat(begin, sizes)).astype(np.uint64)
                 line = mix(np.add.reduceat(mix(words + mix(place)), begin)).view(np.int64)
-                parts = simhash_blocks(words, begin)
-                columns = [batch.column(0).take(pa.array(row + block.row)), *map(pa.array, (number, line, sizes)), pa.array(list(parts), pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    return rows.mapInArrow(scan, f"key {rows.schema['key'].dataType.simpleString()}, number long, line long, size long, parts array<long>")
+                editable = _most_edits(sizes + 1) > 0
+                words, sizes_left = words[np.repeat(editable, sizes)], sizes[editable]
+                begin = np.cumsum(sizes_left) - sizes_left
+                marks, pairs, counts = np.empty(0, np.int64), np.empty(0, np.int32), np.zeros(len(sizes), np.int64)
+                if len(begin):
+                    marks = parity_marks(words, begin, MARKS).ravel()
+                    pairs, counts[editable] = rare_pairs(words, begin, commonness)
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(values))
+                    for n, values in ((MARKS * editable, marks), (counts, pairs))
+                ]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + block.row)), *map(pa.array, (number, line, sizes)), *lists], names)
+
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(scan, f"key {kind}, number long, line long, size long, marks array<long>, pairs array<int>")
 
 
 def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
@@ -117,26 +161,32 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     """`documents` with each repeated line kept once, and the column n_removed_lines.
 
     Lines of fewer than MIN_WORDS words are left alone. Others are equal if their
-    words are, whatever the case and white space. Different lines that share a part
-    of their SimHash are linked if at most (100 - PERCENT)% of the words must change
-    to turn one into the other; of each connected group of lines, the occurrence in
-    the document with the smallest key stays, there the first one. The rest of a
-    text is unchanged; null and empty texts stay as they are. The keys must differ,
-    and rows without one are returned unchanged.
+    words are, whatever the case and white space, and linked if at most
+    (100 - PERCENT)% of the words must change to turn one into the other. All such
+    lines are found: they share one of their rarest pairs of neighbouring words
+    (`rare_pairs`). Of each connected group of lines, the occurrence in the document
+    with the smallest key stays, there the first one. The rest of a text is
+    unchanged; null and empty texts stay as they are. The keys must differ, and rows
+    without one are returned unchanged.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    lines = saved(_lines(rows.where("key is not null")), "lines")
-    different = lines.groupBy("line", "size", "parts").agg(F.min(F.struct("key", "number")).alias("place"))
+    lines = saved(_lines(rows.where("key is not null"), MIN_WORDS), "lines")
+    different = lines.groupBy("line", "size", "marks", "pairs").agg(F.min(F.struct("key", "number")).alias("place"))
     different = saved(different.dropDuplicates(["line"]), "different-lines")
-    parts = different.select(F.col("line").alias("key"), "size", F.explode("parts").alias("bucket"))
-    shared = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("weight")).where("weight > 1")
-    entries = saved(parts.join(shared, "bucket"), "line-entries")
-
-    wanted = different.join(entries.select(F.col("key").alias("line")).distinct(), "line", "left_semi")
-    wanted = wanted.groupBy("place.key").agg(F.collect_list(F.struct("place.number", "line")).alias("wanted"))  # no more than a document has lines
-    texts = rows.join(wanted, "key").select(F.explode(F.arrays_zip(F.col("wanted.line").alias("key"), numbered_lines("text", "wanted.number").alias("text"))).alias("line"))
-    texts = saved(texts.select("line.*"), "line-texts")
-    groups = connected_components(link_by_pivots(entries, texts, _similar, PERCENT, rounds=2))
+    pairs = different.select(F.col("line").alias("key"), F.explode("pairs").alias("bucket"))
+    shared = pairs.withColumn("weight", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("weight > 1")
+    entries = shared.join(different.select(F.col("line").alias("key"), "size", "marks"), "key")
+
+    def texts(keys: DataFrame) -> DataFrame:
+        wanted = different.join(keys.toDF("line"), "line", "left_semi")
+        wanted = wanted.groupBy("place.key").agg(F.collect_list(F.struct("place.number", "line")).alias("wanted"))  # no more than a document has lines
+        found = F.arrays_zip(F.col("wanted.line").alias("key"), numbered_lines("text", "wanted.number").alias("text"))
+        return saved(rows.join(wanted, "key").select(F.explode(found).alias("line")).select("line.*"), "line-texts")
+
+    def close(size: Column, other: Column, differing: Column) -> Column:  # an edit changes two bits at most
+        return 100 * differing <= 2 * (100 - PERCENT) * F.greatest(size, other)
+
+    groups = connected_components(link_within_buckets(saved(entries, "line-entries"), texts, _similar, close, PERCENT, MARKS, rounds=2))
 
     places = different.join(groups, F.col("line") == F.col("node"), "left").select("line", "place", F.coalesce("component", "line").alias("group"))
     kept = places.groupBy("group").agg(F.min("place").alias("kept"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm.byte_hashes import LOWER, blocks, mix, shingle_hashes, span_hashes, word_spans
@@ -16,6 +16,7 @@ from logsift.llm.tables import read_table, saved
 HALVES = 8  # half keys in each of the two collections; every pair of them is the key of a table
 HALF_HASHES = 3  # MinHash values in a half key
 ROUNDS = 3
+BLOCK_ROWS = 1000
 _FACTORS = mix(np.arange(1, 2 * HALVES * HALF_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -37,6 +38,15 @@ def half_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_marks(hashes: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """For each run of hashes that begins at `first`, `width` longs in which every hash flips one bit.
+
+    So two runs differ in at least as many hashes as their marks differ in bits.
+    """
+    column, bit = hashes % np.uint64(width), np.uint64(1) << (hashes >> np.uint64(58))
+    return np.stack([np.bitwise_xor.reduceat(np.where(column == k, bit, 0), first) for k in range(width)], axis=1).view(np.int64)
+
+
 def sketch(rows: DataFrame, words: int) -> DataFrame:
     """For each (key, text): key, n_shingles, a 128-bit digest of the shingle set and its half keys."""
 
@@ -83,7 +93,7 @@ def similar_shingles(words: int, percent: int) -> Callable[[pa.Array, pa.Array],
     return compare
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similar: Callable[[pa.Array, pa.Array], list[bool]]) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame, similar: Callable[[pa.Array, pa.Array], list[bool]]) -> DataFrame:
     """The pairs (a, b) whose texts are similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,11 +130,86 @@ def link_by_pivots(entries: DataFrame, texts: DataFrame, similar: Callable[[pa.A
             f"component <> pivot.component and 100 * least(size, pivot.size) >= {percent} * greatest(size, pivot.size)"
         )
         pairs = pairs.select(F.greatest("key", "pivot.key").alias("a"), F.least("key", "pivot.key").alias("b")).distinct()
-        new = saved(_verified(pairs, texts, similar), "similar-pairs")
+        new = saved(_compared(pairs, texts, similar), "similar-pairs")
         found = new if found is None else found.union(new)
     return found
 
 
+def _verified(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], similar: Callable[[pa.Array, pa.Array], list[bool]]) -> DataFrame:
+    """The pairs (a, b) whose texts are similar."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select([0, 1]).filter(pa.array(similar(batch.column(2), batch.column(3)), pa.bool_()))
+
+    pairs = saved(pairs.distinct(), "pairs-to-compare")
+    found = texts(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    one, other = found.toDF("a", "text_a"), found.toDF("b", "text_b")
+    compared = pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b")
+    return saved(compared.mapInArrow(compare, "a long, b long"), "similar-pairs")
+
+
+def _with_components(entries: DataFrame, found: DataFrame | None) -> DataFrame:
+    if found is None:
+        return entries.withColumn("component", F.col("key"))
+    groups = connected_components(found)
+    return entries.join(groups, entries.key == groups.node, "left").withColumn("component", F.coalesce("component", "key")).drop("node")
+
+
+def link_within_buckets(
+    entries: DataFrame,
+    texts: Callable[[DataFrame], DataFrame],
+    similar: Callable[[pa.Array, pa.Array], list[bool]],
+    close: Callable[[Column, Column, Column], Column],
+    percent: int,
+    width: int,
+    rounds: int = ROUNDS,
+) -> DataFrame:
+    """Links (a, b) that connect all that is similar within the buckets of `entries`.
+
+    `entries` has the columns bucket, key, size, weight and marks (`width` longs of
+    `parity_marks`); `texts` gives key and text for a column of keys. Sizes must
+    agree to `percent`, and `close` says whether two sizes allow for the number of
+    bits in which the marks differ; only pairs that pass both are compared in full.
+
+    In each bucket, all are first compared with one of them: the one of the highest
+    weight, then, where a bucket still holds several groups, one drawn at random,
+    `rounds` times in all. So a group of near copies costs comparisons in proportion
+    to its size. What then is still in different groups is compared pair by pair,
+    large buckets in blocks of about BLOCK_ROWS by BLOCK_ROWS.
+    """
+
+    def may_be_similar(one: str, other: str) -> Column:
+        size, size2 = F.col(f"{one}.size"), F.col(f"{other}.size")
+        differing = sum((F.bit_count(F.col(f"{one}.marks")[k].bitwiseXOR(F.col(f"{other}.marks")[k])) for k in range(width)), F.lit(0))
+        fits = 100 * F.least(size, size2) >= percent * F.greatest(size, size2)
+        return (F.col(f"{one}.component") != F.col(f"{other}.component")) & fits & close(size, size2, differing)
+
+    pair = F.greatest("one.key", "other.key").alias("a"), F.least("one.key", "other.key").alias("b")
+    several = F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("members")
+    columns, found = entries.columns, None
+    for turn in range(rounds):
+        rank = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "key", "bucket")
+        still = _with_components(entries, found)
+        pivots = still.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "key", "size", "component", "marks")).alias("other"), *several)
+        met = still.alias("one").join(pivots.where("least < most"), "bucket").where("one.key <> other.key")
+        new = _verified(met.where(may_be_similar("one", "other")).select(*pair), texts, similar)
+        # The one that all were compared with is done in this bucket.
+        entries = saved(met.where("members > 2").select("bucket", *(F.col(f"one.{c}") for c in columns if c != "bucket")), "bucket-rest")
+        found = new if found is None else found.union(new)
+
+    still = _with_components(entries, found)
+    open_buckets = still.groupBy("bucket").agg(*several).where("least < most").select("bucket", F.ceil(F.col("members") / BLOCK_ROWS).alias("blocks"))
+    still = still.join(open_buckets, "bucket").withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
+    still = saved(still.select("bucket", "blocks", "block", "key", "size", "component", "marks"), "open-buckets")
+    one = still.withColumn("block2", F.explode(F.expr("sequence(block, blocks - 1)")))
+    other = still.withColumnRenamed("block", "block2").withColumn("block", F.explode(F.expr("sequence(0L, block2)")))
+    same = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.block") == F.col("other.block")) & (F.col("one.block2") == F.col("other.block2"))
+    once = (F.col("one.block") < F.col("one.block2")) | (F.col("one.key") < F.col("other.key"))
+    rest = one.alias("one").join(other.alias("other"), same & once & may_be_similar("one", "other"))
+    return found.union(_verified(rest.select(*pair), texts, similar))
+
+
 def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of `percent` or more.
 

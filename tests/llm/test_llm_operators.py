@@ -93,6 +93,28 @@ def test_repeated_lines_stay_once(spark):
     assert line_dedup.edit_distance(a, b) == 2 and line_dedup.edit_distance(a, a) == 0 and line_dedup.edit_distance(a, a[:0]) == 5
 
 
+def test_all_similar_lines_are_found(spark):
+    draws = random.Random(11)
+    common = words(draws, 60)
+    lines = [[draws.choice(common) for _ in range(draws.randint(10, 45))] for _ in range(150)]
+    for line in lines[:100]:  # as many edits as are allowed, or one more
+        copy = list(line)
+        for place in draws.sample(range(len(line)), 15 * len(line) // 100 + draws.randint(0, 1)):
+            copy[place] = draws.choice(common)
+        if draws.random() < 0.3:
+            copy.insert(draws.randrange(len(copy)), "more")
+        lines.append(copy)
+    group = list(range(len(lines)))
+    numbers = [np.unique(common + ["more"], return_inverse=True)[1][[(common + ["more"]).index(w) for w in line]].tolist() for line in lines]
+    for k, line in enumerate(numbers):
+        for other in range(k):
+            if 100 * line_dedup.edit_distance(line, numbers[other]) <= 15 * max(len(line), len(numbers[other])):
+                group = [min(group[k], group[other]) if g in (group[k], group[other]) else g for g in group]
+    rows = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id for r in line_dedup.drop_repeated_lines(rows).collect() if r.n_removed_lines == 0}
+    assert got == set(group) and len(got) < 210
+
+
 def test_vectors_match_brute_force(spark):
     draws = np.random.default_rng(2)
     base = draws.standard_normal((300, 8))
