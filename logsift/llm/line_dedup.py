@@ -15,7 +15,6 @@ from logsift.llm.components import connected_components
 from logsift.llm.near_copies import link_within_buckets, parity_marks
 from logsift.llm.tables import read_table, saved
 
-MIN_WORDS = 10
 PERCENT = 85
 MARKS = 4  # longs in the marks of a line
 SAMPLE = 4000  # documents that tell how common words are, about
@@ -70,8 +69,8 @@ def rare_pairs(words: np.ndarray, first: np.ndarray, commonness: np.ndarray) ->
     return short, np.bincount(row[chosen], minlength=len(first))
 
 
-def _lines(rows: DataFrame, least: int) -> DataFrame:
-    """Of (key, text): key, number, hash, size, marks and rare word pairs of each line of `least` words or more.
+def _lines(rows: DataFrame) -> DataFrame:
+    """Of (key, text): key, number, hash, size, marks and rare word pairs of each line that has a word.
 
     Lines so short that no word may change have no marks and pairs.
     """
@@ -85,16 +84,15 @@ def _lines(rows: DataFrame, least: int) -> DataFrame:
                 bounds = np.union1d(np.flatnonzero(block.data == 10) + 1, block.offsets[:-1])
                 first = np.searchsorted(starts, bounds)
                 sizes = np.diff(np.append(first, len(starts)))
-                long = sizes >= least
-                if not long.any():
+                filled = sizes > 0
+                if not filled.any():
                     continue
                 words = span_hashes(block.data, starts, ends, LOWER)
-                owned = np.repeat(long, sizes)
-                bounds, sizes = bounds[long], sizes[long]
+                bounds, sizes = bounds[filled], sizes[filled]
                 row = np.searchsorted(block.offsets, bounds, "right") - 1
                 breaks = np.concatenate([[0], np.cumsum(block.data == 10)])
                 number = breaks[bounds] - breaks[block.offsets[row]]
-                begin, words = np.cumsum(sizes) - sizes, words[owned]
+                begin = np.cumsum(sizes) - sizes
                 place = (np.arange(len(words)) - np.repeat(begin, sizes)).astype(np.uint64)
                 line = mix(np.add.reduceat(mix(words + mix(place)), begin)).view(np.int64)
                 editable = _most_edits(sizes + 1) > 0
@@ -160,17 +158,17 @@ def numbered_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`documents` with each repeated line kept once, and the column n_removed_lines.
 
-    Lines of fewer than MIN_WORDS words are left alone. Others are equal if their
-    words are, whatever the case and white space, and linked if at most
-    (100 - PERCENT)% of the words must change to turn one into the other. All such
-    lines are found: they share one of their rarest pairs of neighbouring words
-    (`rare_pairs`). Of each connected group of lines, the occurrence in the document
-    with the smallest key stays, there the first one. The rest of a text is
-    unchanged; null and empty texts stay as they are. The keys must differ, and rows
-    without one are returned unchanged.
+    Lines are equal if their words are, whatever the case and white space, and
+    linked if at most (100 - PERCENT)% of the words must change to turn one into the
+    other. All such lines are found: they share one of their rarest pairs of
+    neighbouring words (`rare_pairs`). Of each connected group of lines, the
+    occurrence in the document with the smallest key stays, there the first one.
+    Lines without a word are left alone. The rest of a text is unchanged; null and
+    empty texts stay as they are. The keys must differ, and rows without one are
+    returned unchanged.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    lines = saved(_lines(rows.where("key is not null"), MIN_WORDS), "lines")
+    lines = saved(_lines(rows.where("key is not null")), "lines")
     different = lines.groupBy("line", "size", "marks", "pairs").agg(F.min(F.struct("key", "number")).alias("place"))
     different = saved(different.dropDuplicates(["line"]), "different-lines")
     pairs = different.select(F.col("line").alias("key"), F.explode("pairs").alias("bucket"))

@@ -88,7 +88,7 @@ def test_repeated_lines_stay_once(spark):
     almost = line.rsplit(" ", 1)[0] + " other"
     rows = [(1, f"short\n{line}\nshort"), (2, f"{line.upper()}\nend"), (3, None), (4, almost), (5, f"{line}\n{line}")]
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[1] == rows[0][1] and got[2] == "end" and got[3] is None and got[5] == ""
+    assert got[1] == f"short\n{line}" and got[2] == "end" and got[3] is None and got[4] == "" and got[5] == ""
     a, b = np.array([1, 2, 3, 4, 5], np.uint64), np.array([1, 3, 4, 9, 5], np.uint64)
     assert line_dedup.edit_distance(a, b) == 2 and line_dedup.edit_distance(a, a) == 0 and line_dedup.edit_distance(a, a[:0]) == 5
 
