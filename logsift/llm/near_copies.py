@@ -16,6 +16,7 @@ from logsift.llm.tables import read_table, saved
 HALVES = 8  # half keys in each of the two collections; every pair of them is the key of a table
 HALF_HASHES = 3  # MinHash values in a half key
 ROUNDS = 3
+MARKS = 16  # longs in the marks of a shingle set
 BLOCK_ROWS = 1000
 _FACTORS = mix(np.arange(1, 2 * HALVES * HALF_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -48,24 +49,25 @@ def parity_marks(hashes: np.ndarray, first: np.ndarray, width: int) -> np.ndarra
 
 
 def sketch(rows: DataFrame, words: int) -> DataFrame:
-    """For each (key, text): key, n_shingles, a 128-bit digest of the shingle set and its half keys."""
+    """For each (key, text): key, n_shingles, a 128-bit digest of the shingle set, its half keys and its marks."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for s in shingle_sets(batch.column(1), words):
                 digest = s.sum(dtype=np.uint64), mix(s ^ np.uint64(words)).sum(dtype=np.uint64)
-                found.append((len(s), *(int(d.view(np.int64)) for d in digest), half_keys(s) if len(s) else []))
-            columns = list(zip(*found, strict=True)) or [[]] * 4
+                more = (half_keys(s), parity_marks(s, np.array([0]), MARKS)[0]) if len(s) else ([], [])
+                found.append((len(s), *(int(d.view(np.int64)) for d in digest), *more))
+            columns = list(zip(*found, strict=True)) or [[]] * 5
             longs = [pa.array(c, pa.int64()) for c in columns[:3]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *longs, pa.array(columns[3], pa.list_(pa.int64()))], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *longs, *(pa.array(c, pa.list_(pa.int64())) for c in columns[3:])], names)
 
-    names = ["key", "n_shingles", "digest", "digest2", "halves"]
-    return rows.mapInArrow(compute, "key long, n_shingles long, digest long, digest2 long, halves array<long>")
+    names = ["key", "n_shingles", "digest", "digest2", "halves", "marks"]
+    return rows.mapInArrow(compute, "key long, n_shingles long, digest long, digest2 long, halves array<long>, marks array<long>")
 
 
 def _tables(sets: DataFrame) -> DataFrame:
-    """Rows (bucket, key, size, weight): the table entries that more than one set may share.
+    """Rows (bucket, key, size, weight, marks): the table entries that more than one set may share.
 
     A half key that no other set has can't lead to a partner, so only the others
     are combined. `weight` says how common a set's half keys are: of a group of
@@ -77,7 +79,8 @@ def _tables(sets: DataFrame) -> DataFrame:
     own = own.agg(F.sum(F.log("times")).alias("weight"), F.collect_list(F.struct("at", "half")).alias("own"))
     pairs = f"""flatten(transform(filter(own, x -> x.at < {HALVES}), x ->
         transform(filter(own, y -> y.at >= {HALVES}), y -> xxhash64(x.half, y.half))))"""
-    return own.select("key", F.col("n_shingles").alias("size"), F.round("weight", 6).alias("weight"), F.explode(F.expr(pairs)).alias("bucket"))
+    own = own.join(sets.select("key", "marks"), "key")
+    return own.select("key", F.col("n_shingles").alias("size"), F.round("weight", 6).alias("weight"), "marks", F.explode(F.expr(pairs)).alias("bucket"))
 
 
 def similar_shingles(words: int, percent: int) -> Callable[[pa.Array, pa.Array], list[bool]]:
@@ -93,46 +96,9 @@ def similar_shingles(words: int, percent: int) -> Callable[[pa.Array, pa.Array],
     return compare
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, similar: Callable[[pa.Array, pa.Array], list[bool]]) -> DataFrame:
-    """The pairs (a, b) whose texts are similar."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select([0, 1]).filter(pa.array(similar(batch.column(2), batch.column(3)), pa.bool_()))
-
-    one, other = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
-
-
-def link_by_pivots(entries: DataFrame, texts: DataFrame, similar: Callable[[pa.Array, pa.Array], list[bool]], percent: int, rounds: int = ROUNDS) -> DataFrame:
-    """Links (a, b) that connect what is similar within the buckets of `entries`.
-
-    `entries` has the columns bucket, key, size and weight; `texts` has key and text.
-    In each bucket, all are compared with one of them: first with the one of the
-    highest weight, then, where a bucket still holds several groups, with one drawn
-    at random, `rounds` times in all. Sizes must agree to `percent`. So a group of
-    near copies costs comparisons in proportion to its size.
-    """
-    found = None
-    for turn in range(rounds):
-        rank = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "key", "bucket")
-        if found is None:
-            still = entries.withColumn("component", F.col("key"))
-        else:
-            groups = connected_components(found)
-            still = entries.join(groups, entries.key == groups.node, "left").withColumn("component", F.coalesce("component", "key")).drop("node")
-        pivots = still.groupBy("bucket").agg(
-            F.max(F.struct(rank.alias("rank"), "key", "size", "component")).alias("pivot"),
-            F.min("component").alias("least"),
-            F.max("component").alias("most"),
-        )
-        pairs = still.join(pivots.where("least < most").select("bucket", "pivot"), "bucket").where(
-            f"component <> pivot.component and 100 * least(size, pivot.size) >= {percent} * greatest(size, pivot.size)"
-        )
-        pairs = pairs.select(F.greatest("key", "pivot.key").alias("a"), F.least("key", "pivot.key").alias("b")).distinct()
-        new = saved(_compared(pairs, texts, similar), "similar-pairs")
-        found = new if found is None else found.union(new)
-    return found
+def close_shingles(percent: int) -> Callable[[Column, Column, Column], Column]:
+    """Whether sets of the sizes given can have a Jaccard similarity of `percent` if they differ in so many shingles at least."""
+    return lambda size, other, differing: (100 + percent) * differing <= (100 - percent) * (size + other)
 
 
 def _verified(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], similar: Callable[[pa.Array, pa.Array], list[bool]]) -> DataFrame:
@@ -220,7 +186,7 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     Equal sets are grouped first and go on as one. The others get HALVES ** 2 table
     keys from 2 * HALVES half keys: two sets meet in some table with a chance of
     99.4% at a similarity of 0.8, and more above. Those that meet are compared on
-    their full sets (`link_by_pivots`), first with the one that most resemble.
+    their full sets (`link_within_buckets`), first with the one that most resemble.
 
     Rows that repeat a key count as linked; a row with a null key is kept alone.
     """
@@ -228,13 +194,15 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     sketches = saved(sketch(rows, words), "sketches")
     linkable = sketches.where("n_shingles > 0 and key is not null")
     same = ["n_shingles", "digest", "digest2"]
-    classes = saved(linkable.groupBy(*same, "halves").agg(F.min("key").alias("key")), "shingle-sets")
+    classes = saved(linkable.groupBy(*same, "halves", "marks").agg(F.min("key").alias("key")), "shingle-sets")
     entries = saved(_tables(classes), "minhash-tables")
     texts = rows.join(entries.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
     texts = saved(texts.select("key", "text"), "compared-texts")
 
     links = linkable.join(classes.select(*same, F.col("key").alias("first")), same).where("key <> first").select("key", "first")
-    found = link_by_pivots(entries, texts, similar_shingles(words, percent), percent)
+    found = link_within_buckets(
+        entries, lambda keys: texts.join(keys, "key", "left_semi"), similar_shingles(words, percent), close_shingles(percent), percent, MARKS
+    )
     groups = connected_components(found.union(links.toDF("a", "b")))
     out = sketches.select("key", "n_shingles").join(groups, F.col("key") == F.col("node"), "left")
     out = out.withColumn("component_id", F.coalesce("component", "key"))

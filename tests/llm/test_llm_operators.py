@@ -83,6 +83,21 @@ def test_near_copies_are_grouped(documents):
     assert near_copies.group_near_copies(documents.limit(0)).count() == 0
 
 
+def test_all_groups_of_one_bucket_are_found(spark):
+    draws = random.Random(12)
+    texts = {}
+    for k in range(0, 80, 2):
+        texts[k] = words(draws, 40)
+        texts[k + 1] = [*texts[k][:-1], "other"]
+    marks = {k: near_copies.parity_marks(near_copies.mix(np.array([zlib.crc32(w.encode()) for w in t], np.uint64)), np.array([0]), 2)[0].tolist() for k, t in texts.items()}
+    entries = spark.createDataFrame([(1, k, 40, 1.0, marks[k]) for k in texts], "bucket long, key long, size long, weight double, marks array<long>")
+    rows = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "key long, text string")
+    links = near_copies.link_within_buckets(
+        entries, lambda keys: rows.join(keys, "key"), near_copies.similar_shingles(1, 80), near_copies.close_shingles(80), 80, 2
+    )
+    assert {(r.a, r.b) for r in links.collect()} == {(k + 1, k) for k in range(0, 80, 2)}
+
+
 def test_repeated_lines_stay_once(spark):
     line = " ".join(words(random.Random(1), 40))
     almost = line.rsplit(" ", 1)[0] + " other"
