@@ -19,7 +19,8 @@ from logsift.llm.tables import read_table, saved
 TRAINING_SENTENCES = 20_000  # of either label, about
 TRAINING_DOCUMENTS = 8_000  # about so many labelled documents are learnt from
 SENTENCE_WORDS = 40
-LANDMARKS = 16
+LEAST_LANDMARKS = 16
+VARIANT = 0.5  # kernel value from which a landmark stands for another word too
 ORDER = 3  # letters in a subsequence
 DECAY = 0.5  # for each letter that it spans
 POWER = 2  # makes close words count more
@@ -93,6 +94,30 @@ def landmark_table(words: list[str]) -> np.ndarray:
     return table
 
 
+def choose_landmarks(words: list[str], excess: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> list[str]:
+    """The words with the highest `excess`, and all others that mark toxic documents and are no variants of those chosen.
+
+    `toxic` and `clean` count the documents of either label that have each word. A
+    word marks toxic documents if it has so many of them that chance would give
+    less than one such word among all.
+    """
+    order = np.lexsort((np.arange(len(words)), -excess))
+    chosen = [words[k] for k in order[:LEAST_LANDMARKS]]
+    usual, times = toxic.sum() / (toxic.sum() + clean.sum()), np.maximum(toxic + clean, 1)
+    share = toxic / times
+    surprise = times * (share * np.log(np.maximum(share, 1e-12) / usual) + (1 - share) * np.log(np.maximum(1 - share, 1e-12) / max(1 - usual, 1e-12)))
+    marking = (share > usual) & (surprise > np.log(len(words)))
+    others = [words[k] for k in order[LEAST_LANDMARKS:] if marking[k]]
+    if not others:
+        return chosen
+    covered = kernel(others, landmark_table(chosen)).max(1) >= VARIANT
+    for k, word in enumerate(others):
+        if not covered[k]:
+            chosen.append(word)
+            covered |= kernel(others, landmark_table([word]))[:, 0] >= VARIANT
+    return chosen
+
+
 class Model(NamedTuple):
     landmarks: np.ndarray
     weights: np.ndarray  # of a word's kernel values
@@ -163,7 +188,8 @@ def train(labelled: DataFrame) -> Model | None:
 
     About TRAINING_SENTENCES from documents of either label train the machine,
     and all documents the scores. The
-    landmarks are the words that toxic documents' sentences have more often.
+    landmarks are the words that toxic documents' sentences have more often
+    (`choose_landmarks`).
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +216,7 @@ def train(labelled: DataFrame) -> Model | None:
     (toxic_document, toxic_word), (clean_document, clean_word) = (np.unique(np.stack([document[t], word[t]]), axis=1) for t in (toxic, ~toxic))
     mine, other = (np.bincount(w, minlength=len(words)) / max(len(np.unique(d)), 1) for d, w in ((toxic_document, toxic_word), (clean_document, clean_word)))
     excess = (mine - other) / np.sqrt(np.maximum(mine + other, 1e-12))
-    landmarks = [words[k] for k in np.lexsort((np.arange(len(words)), -excess))[:LANDMARKS]]
+    landmarks = choose_landmarks(words, excess, *(np.bincount(w, minlength=len(words)) for w in (toxic_word, clean_word)))
 
     table = landmark_table(landmarks)
     values, vectors = np.linalg.eigh(kernel(landmarks, table).astype(float))

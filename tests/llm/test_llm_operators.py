@@ -167,6 +167,18 @@ def test_toxic_words_are_learnt_and_found_when_disguised(spark):
     assert got[1000] and got[1001] and not got[1002] and not got[1003]
 
 
+def test_many_unrelated_insults_are_learnt(spark):
+    # Made-up insults of letters that the other words don't have.
+    draws = random.Random(8)
+    insults = ["".join(draws.sample("ijklmnopqrstuvwxyz", 8)) for _ in range(40)]
+    texts = [" ".join(words(draws, 12) + [insults[k // 3 % 40]] * (k % 3 == 0)) for k in range(1200)]
+    labelled = spark.createDataFrame([(k, t, int(k % 3 == 0)) for k, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    more = spark.createDataFrame([(2000 + k, f"you {w}") for k, w in enumerate([*insults, *words(draws, 40)])], "doc_id long, text string")
+    scored = toxicity.score_toxicity(labelled.select("doc_id", "text").union(more), labelled.select("doc_id", "toxic"))
+    flagged = {r.doc_id for r in scored.where("score >= 0.5").collect() if r.doc_id >= 2000}
+    assert flagged == set(range(2000, 2040))
+
+
 def test_cutoffs_spare_good_documents(spark, documents):
     assert quality.at_most(0, 100, 0.05) == pytest.approx(0.95**100)
     assert quality.at_most(2, 10, 0.5) == pytest.approx(56 / 1024)
