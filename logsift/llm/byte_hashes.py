@@ -55,8 +55,8 @@ class Block(NamedTuple):
     offsets: np.ndarray  # where each row begins, and the end
 
 
-def blocks(column: pa.Array) -> Iterator[Block]:
-    """Whole rows in blocks of about BLOCK_BYTES; a longer row is a block alone. Null counts as empty."""
+def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Whole rows in blocks of about `size` bytes; a longer row is a block alone. Null counts as empty."""
     column = column.cast(pa.large_binary())
     if column.null_count:
         column = column.fill_null(b"")
@@ -67,7 +67,7 @@ def blocks(column: pa.Array) -> Iterator[Block]:
     data = np.frombuffer(data_buffer or b"", np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         end = min(end, len(column))
         yield Block(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
@@ -121,3 +121,12 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(_BASE) + words[k : k + count]
     return mix(out)
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans of bytes as a text column; spans may overlap."""
+    lengths = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    picks = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[picks])]
+    return pa.Array.from_buffers(pa.string(), len(starts), buffers)

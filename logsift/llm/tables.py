@@ -12,14 +12,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def saved(rows: DataFrame, name: str) -> DataFrame:
+def saved(rows: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """The same rows, computed once and read back from shared storage.
 
     What follows no longer depends on executors that computed them, and Spark
-    knows the table's true size when it plans joins with it.
+    knows the table's true size when it plans joins with it. A filter on the column
+    `by` reads no other rows.
     """
     path = fresh_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
