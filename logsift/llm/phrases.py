@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logsift.llm.byte_hashes import EXACT, Block, blocks, joined, mix, span_hashes, word_spans
 from logsift.llm.tables import read_table, saved
 
-SHARDS = 3
+SHARDS = 2
 LONGEST = 3  # words
 LEAST = 10  # occurrences
 TOP = 2000
