@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.llm.byte_hashes import LOWER, blocks, mix, span_hashes, word_spans
+from logsift.llm.byte_hashes import LOWER, blocks, joined, mix, span_hashes, word_spans
 from logsift.llm.components import connected_components
 from logsift.llm.near_copies import link_within_buckets, parity_marks
 from logsift.llm.tables import read_table, saved
 
 PERCENT = 85
-MARKS = 4  # longs in the marks of a line
+MARKS = 2  # longs in the marks of a line
 SAMPLE = 4000  # documents that tell how common words are, about
 CELLS = 1 << 20
 
@@ -65,51 +67,65 @@ def rare_pairs(words: np.ndarray, first: np.ndarray, commonness: np.ndarray) ->
     place = np.arange(len(row)) - np.searchsorted(row, row)
     chosen = place < np.maximum(2 * _most_edits(sizes) + 1, 2 * _most_edits(sizes + 1))[row]
     chosen[1:] &= (pairs[1:] != pairs[:-1]) | (row[1:] != row[:-1])
-    short = (mix(pairs[chosen]) >> np.uint64(32)).astype(np.uint32).view(np.int32)  # half the space; a chance match costs a comparison
-    return short, np.bincount(row[chosen], minlength=len(first))
+    return mix(pairs[chosen]).view(np.int64), np.bincount(row[chosen], minlength=len(first))
 
 
-def _lines(rows: DataFrame) -> DataFrame:
-    """Of (key, text): key, number, hash, size, marks and rare word pairs of each line that has a word.
+class Lines(NamedTuple):
+    """The lines of a block of texts that have a word."""
+
+    row: np.ndarray  # of the column
+    number: np.ndarray  # within the text, from 0
+    hash: np.ndarray  # of the words and their order
+    size: np.ndarray  # in words
+    words: np.ndarray  # hashes of all words, one line after the other
+
+
+def _lines(column: pa.Array) -> Iterator[Lines]:
+    for block in blocks(column):
+        starts, ends, _ = word_spans(block)
+        bounds = np.union1d(np.flatnonzero(block.data == 10) + 1, block.offsets[:-1])
+        sizes = np.diff(np.append(np.searchsorted(starts, bounds), len(starts)))
+        bounds, sizes = bounds[sizes > 0], sizes[sizes > 0]
+        if not len(sizes):
+            continue
+        words = span_hashes(block.data, starts, ends, LOWER)
+        row = np.searchsorted(block.offsets, bounds, "right") - 1
+        breaks = np.concatenate([[0], np.cumsum(block.data == 10)])
+        begin = np.cumsum(sizes) - sizes
+        place = (np.arange(len(words)) - np.repeat(begin, sizes)).astype(np.uint64)
+        line = mix(np.add.reduceat(mix(words + mix(place)), begin)).view(np.int64)
+        yield Lines(row + block.row, breaks[bounds] - breaks[block.offsets[row]], line, sizes, words)
 
-    Lines so short that no word may change have no marks and pairs.
-    """
-    names = ["key", "number", "line", "size", "marks", "pairs"]
-    commonness = word_commonness(rows)
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Of (key, text): key, number, hash, size and marks of each line that has a word."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
-                starts, ends, _ = word_spans(block)
-                bounds = np.union1d(np.flatnonzero(block.data == 10) + 1, block.offsets[:-1])
-                first = np.searchsorted(starts, bounds)
-                sizes = np.diff(np.append(first, len(starts)))
-                filled = sizes > 0
-                if not filled.any():
-                    continue
-                words = span_hashes(block.data, starts, ends, LOWER)
-                bounds, sizes = bounds[filled], sizes[filled]
-                row = np.searchsorted(block.offsets, bounds, "right") - 1
-                breaks = np.concatenate([[0], np.cumsum(block.data == 10)])
-                number = breaks[bounds] - breaks[block.offsets[row]]
-                begin = np.cumsum(sizes) - sizes
-                place = (np.arange(len(words)) - np.repeat(begin, sizes)).astype(np.uint64)
-                line = mix(np.add.reduceat(mix(words + mix(place)), begin)).view(np.int64)
-                editable = _most_edits(sizes + 1) > 0
-                words, sizes_left = words[np.repeat(editable, sizes)], sizes[editable]
-                begin = np.cumsum(sizes_left) - sizes_left
-                marks, pairs, counts = np.empty(0, np.int64), np.empty(0, np.int32), np.zeros(len(sizes), np.int64)
-                if len(begin):
-                    marks = parity_marks(words, begin, MARKS).ravel()
-                    pairs, counts[editable] = rare_pairs(words, begin, commonness)
-                lists = [
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(values))
-                    for n, values in ((MARKS * editable, marks), (counts, pairs))
-                ]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + block.row)), *map(pa.array, (number, line, sizes)), *lists], names)
-
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"key {kind}, number long, line long, size long, marks array<long>, pairs array<int>")
+            for lines in _lines(batch.column(1)):
+                marks = parity_marks(lines.words, np.cumsum(lines.size) - lines.size, MARKS).T
+                columns = map(pa.array, (lines.number, lines.hash, lines.size, *marks))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(lines.row)), *columns], names)
+
+    names = ["key", "number", "line", "size", *(f"mark{k}" for k in range(MARKS))]
+    return rows.mapInArrow(scan, f"key {rows.schema['key'].dataType.simpleString()}, " + ", ".join(f"{n} long" for n in names[1:]))
+
+
+def pair_lines(texts: DataFrame) -> DataFrame:
+    """Hash and rare word pairs of each line of the column `text` in which a word may change."""
+    commonness = word_commonness(texts)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lines in _lines(batch.column(0)):
+                editable = _most_edits(lines.size + 1) > 0
+                sizes, words = lines.size[editable], lines.words[np.repeat(editable, lines.size)]
+                if len(sizes):
+                    pairs, counts = rare_pairs(words, np.cumsum(sizes) - sizes, commonness)
+                    pairs = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(pairs))
+                    yield pa.RecordBatch.from_arrays([pa.array(lines.hash[editable]), pairs], ["line", "pairs"])
+
+    return texts.select("text").mapInArrow(scan, "line long, pairs array<long>")
 
 
 def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
@@ -145,14 +161,25 @@ def _similar(texts: pa.Array, others: pa.Array) -> list[bool]:
     return [100 * edit_distance(a, b) <= (100 - PERCENT) * max(len(a), len(b)) for a, b in zip(words(texts), words(others), strict=True)]
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def numbered_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-    """The lines of each text that have the numbers given, from 0."""
-    out = []
-    for value, wanted in zip(texts.to_pylist(), numbers.to_pylist(), strict=True):
-        lines = value.split("\n")
-        out.append([lines[k] for k in wanted])
-    return pa.array(out, pa.list_(pa.string()))
+def texts_of_lines(wanted: DataFrame) -> DataFrame:
+    """Of rows (text, numbers, lines): key and text of the lines with the numbers given, whose hashes are `lines`."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, len(batch), 100):
+                part = batch.slice(lo, 100)
+                numbers, keys = part.column(1), part.column(2).flatten()
+                row = np.repeat(np.arange(len(part)), pc.list_value_length(numbers).to_numpy(zero_copy_only=False))
+                for block in blocks(part.column(0)):
+                    inside = (row >= block.row) & (row < block.row + len(block.offsets) - 1)
+                    breaks = np.flatnonzero(block.data == 10)
+                    begin, number = block.offsets[row[inside] - block.row], numbers.flatten().to_numpy()[inside]
+                    before = np.searchsorted(breaks, begin)
+                    starts = np.where(number == 0, begin, np.append(breaks, 0)[before + number - 1] + 1)
+                    ends = np.minimum(np.append(breaks, len(block.data))[before + number], block.offsets[row[inside] - block.row + 1])
+                    yield pa.RecordBatch.from_arrays([keys.filter(pa.array(inside)), joined(block.data, starts, ends)], ["key", "text"])
+
+    return wanted.select("text", "numbers", "lines").mapInArrow(cut, "key long, text string")
 
 
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,19 +194,20 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     empty texts stay as they are. The keys must differ, and rows without one are
     returned unchanged.
     """
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    lines = saved(_lines(rows.where("key is not null")), "lines")
-    different = lines.groupBy("line", "size", "marks", "pairs").agg(F.min(F.struct("key", "number")).alias("place"))
-    different = saved(different.dropDuplicates(["line"]), "different-lines")
-    pairs = different.select(F.col("line").alias("key"), F.explode("pairs").alias("bucket"))
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
+    lines = saved(number_lines(rows), "lines")
+    marks = [F.min(f"mark{k}") for k in range(MARKS)]
+    different = lines.groupBy("line").agg(F.min(F.struct("key", "number")).alias("place"), F.min("size").alias("size"), F.array(*marks).alias("marks"))
+    different = saved(different, "different-lines")
+    pairs = pair_lines(rows).dropDuplicates(["line"]).select(F.col("line").alias("key"), F.explode("pairs").alias("bucket"))
     shared = pairs.withColumn("weight", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("weight > 1")
     entries = shared.join(different.select(F.col("line").alias("key"), "size", "marks"), "key")
 
     def texts(keys: DataFrame) -> DataFrame:
-        wanted = different.join(keys.toDF("line"), "line", "left_semi")
-        wanted = wanted.groupBy("place.key").agg(F.collect_list(F.struct("place.number", "line")).alias("wanted"))  # no more than a document has lines
-        found = F.arrays_zip(F.col("wanted.line").alias("key"), numbered_lines("text", "wanted.number").alias("text"))
-        return saved(rows.join(wanted, "key").select(F.explode(found).alias("line")).select("line.*"), "line-texts")
+        wanted = different.join(keys.toDF("line"), "line", "left_semi").groupBy("place.key")
+        wanted = wanted.agg(F.collect_list(F.struct("place.number", "line")).alias("wanted"))  # no more than a document has lines
+        wanted = rows.join(wanted, "key").select("text", F.col("wanted.number").alias("numbers"), F.col("wanted.line").alias("lines"))
+        return saved(texts_of_lines(wanted), "line-texts")
 
     def close(size: Column, other: Column, differing: Column) -> Column:  # an edit changes two bits at most
         return 100 * differing <= 2 * (100 - PERCENT) * F.greatest(size, other)
@@ -202,8 +230,8 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
             out.append(value)
         return pa.array(out, pa.string())
 
-    joined = documents.join(removed, documents[key] == F.col("_key"), "left")
-    return joined.withColumns({text: without(text, "_removed"), "n_removed_lines": F.coalesce(F.array_size("_removed"), F.lit(0))}).drop("_key", "_removed")
+    rest = documents.join(removed, documents[key] == F.col("_key"), "left")
+    return rest.withColumns({text: without(text, "_removed"), "n_removed_lines": F.coalesce(F.array_size("_removed"), F.lit(0))}).drop("_key", "_removed")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
