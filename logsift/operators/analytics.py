@@ -286,9 +286,9 @@ def top_error_clients(requests: DataFrame, n: int = 10) -> DataFrame:
 def top_clients_per_day(requests: DataFrame, n: int = 10) -> DataFrame:
     """For each readable date, the n clients with the most requests, ranked 1..n."""
     counts = (
-        requests.where(F.col("timestamp").isNotNull())
-        .groupBy("timestamp", "client_ip")
-        .agg(F.count(F.lit(1)).alias("count"))
+        requests.groupBy("timestamp", "client_ip")
+        .agg(F.count("timestamp").alias("count"))
+        .where("count > 0")  # not a filter on the date: that would be applied before copies are removed, and read each date twice
     )
     return top_k_per_group(counts, ["timestamp"], "client_ip", "count", n)
 
@@ -297,9 +297,9 @@ def top_endpoints_per_day(requests: DataFrame, n: int = 6) -> DataFrame:
     """For each readable date, the n most requested non-asset endpoints, ranked 1..n."""
     counts = (
         exclude_static_assets(requests)
-        .where(F.col("timestamp").isNotNull())
         .groupBy("timestamp", "endpoint")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.count("timestamp").alias("count"))
+        .where("count > 0")
     )
     return top_k_per_group(counts, ["timestamp"], "endpoint", "count", n)
 

@@ -63,8 +63,7 @@ def client_peak_rates(requests: DataFrame, seconds: int = 60) -> DataFrame:
     cut into parts `seconds` long, and each part also gets the next one's requests; so
     a client with very many requests is spread over many small windows.
     """
-    timed = requests.where("second is not null and client_ip is not null")
-    counts = timed.groupBy("client_ip", "second").agg(F.count(F.lit(1)).alias("n"))
+    counts = requests.where("client_ip is not null").groupBy("client_ip", "second").agg(F.count("second").alias("n")).where("n > 0")
     own = F.floor(F.col("second") / seconds)
     parts = counts.withColumn("own", own).withColumn("part", F.explode(F.array("own", F.col("own") - 1)))
     ahead = Window.partitionBy("client_ip", "part").orderBy("second").rangeBetween(0, seconds - 1)
@@ -81,9 +80,8 @@ def page_transitions(requests: DataFrame, seconds: int = 1800) -> DataFrame:
     long, and each part also gets the one before; so a client with very many requests is
     spread over many small windows.
     """
-    pages = requests.where(not_asset() & F.col("second").isNotNull())
     own = F.floor(F.col("second") / seconds)
-    parts = pages.withColumn("own", own).withColumn("part", F.explode(F.array("own", F.col("own") + 1)))
+    parts = requests.where(not_asset()).withColumn("own", own).withColumn("part", F.explode(F.array("own", F.col("own") + 1))).where("part is not null")
     in_order = Window.partitionBy("client_ip", "part").orderBy("second", "log_file", "line_no", "line_id")
     steps = parts.withColumn("before", F.lag(F.struct("second", "endpoint")).over(in_order)).where("part = own")
     came_from = F.when(F.col("second") - F.col("before.second") <= seconds, F.col("before.endpoint"))

@@ -27,6 +27,7 @@ from logsift.plans.sinks import (
 )
 from logsift.schema import ACCESS_LINE_SCHEMA, PARSED_REQUEST_SCHEMA
 from logsift.sources import read_request_table
+from logsift.sources.csv_files import read_csv_as_lines
 from logsift.streaming import log_stream as ls
 from tests.conftest import assert_same_rows, rows_of_spark
 
@@ -66,7 +67,63 @@ def test_export_rerun_replaces_without_deleting(spark, tables_dirs):
     lines = access_lines(spark, tables_dirs["sf0.001"])
     first = lj.export_requests_csv(spark, lines, path).count()
     assert lj.export_requests_csv(spark, lines, path).count() == first
-    assert len([d for d in os.listdir(path) if d.startswith("version=")]) == 2
+    assert len(os.listdir(os.path.join(path, "_versions"))) == 2
+    # Read without the library, the path never mixes both versions.
+    assert spark.read.schema(PARSED_REQUEST_SCHEMA).option("header", True).csv(path).count() == 0
+
+
+def test_ingested_path_never_mixes_versions(spark, tables_dirs):
+    out = os.path.join(scratch("ingest2"), "out")
+    for _ in range(2):
+        lj.ingest_access_logs(spark, os.path.join(tables_dirs["sf0.001"], "access_lines.parquet"), out)
+    assert spark.read.schema(lj.INGEST_SCHEMA).parquet(out).count() == 0
+
+
+def test_stopped_append_is_never_seen(spark, monkeypatch):
+    table = os.path.join(scratch("append-stop"), "table")
+    rows = spark.createDataFrame([("1.1.1.1", dt.date(2024, 3, 1), "GET", "/", 200, 5)], PARSED_REQUEST_SCHEMA)
+    append_requests(rows, table)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr("logsift.plans.sinks.commit_version", stop)
+        with pytest.raises(KeyboardInterrupt):
+            append_requests(rows, table)
+    assert read_request_table(spark, table).count() == 1
+    append_requests(rows, table)
+    assert read_request_table(spark, table).count() == 2
+
+
+def test_csv_files_are_numbered_line_by_line(spark):
+    folder = scratch("numbered")
+    texts = {"a.csv": ["h", "", "x,y\r", *(f"{k},é" for k in range(5000))], "b.csv": ["h"], "c.csv": []}
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+            file.write("".join(f"{value}\n" for value in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)  # so that one file is read in several blocks
+    try:
+        got = {(os.path.basename(r.csv_file), r.line_no): r.value for r in read_csv_as_lines(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, k): value for name, lines in texts.items() for k, value in enumerate(lines, 1)}
+
+
+def test_report_export_and_load_end_to_end(spark):
+    work = scratch("end-to-end")
+    table = os.path.join(work, "table")
+    old = ("9.9.9.9", None, "GET", "/old", 200, 1)
+    create_request_table(spark, table, spark.createDataFrame([old], PARSED_REQUEST_SCHEMA))
+    values = [line("1.1.1.1", 1, "/a,b"), line("1.1.1.1", 1, "/a,b"), line("2.2.2.2", 2, "/x", status="-"), "short"]
+    rows = [(k, "/logs/web1/a.log", k, v, T0) for k, v in enumerate(values)]
+    report, outcome = lj.analyze_export_load(spark, spark.createDataFrame(rows, ACCESS_LINE_SCHEMA), table, work)
+    assert report.where("section = 'rejected_line_count'").first()["value"] == 1
+    assert {r.status for r in outcome.collect()} == {"loaded"}
+    first = ("1.1.1.1", dt.date(2024, 3, 1), "GET", "/a,b", 200, 100)
+    second = ("2.2.2.2", dt.date(2024, 3, 2), "GET", "/x", None, 100)
+    assert_same_rows(rows_of_spark(read_request_table(spark, table)), [old, first, first, second])
 
 
 def test_ingest_rerun_leaves_same_table(spark, tables_dirs):
