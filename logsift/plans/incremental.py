@@ -9,16 +9,21 @@ date, NULL date one group.
 State lives below `state_dir`:
 
 * lines/run_id=<id>/    line_id and shipped_at of the lines each run took in;
+* requests/run_id=<id>/ the parsed requests of these lines, read by that run only;
 * pairs/run_id=<id>/    (date, client) pairs first seen by each run,
                         partitioned by date, so distinct clients stay exact and
                         a run reads only the dates its new lines touch;
 * summary/run_id=<id>/  the whole summary after each run (one row per date);
-* commits/              one row per successful run: run number, run_id and
-                        the highest shipped_at seen. It is written last, so
+* commits/              one row per successful run: run number, run_id, the
+                        highest shipped_at seen and whether it holds the
+                        state of all runs before it. It is written last, so
                         a failed run leaves no commit and changes nothing;
                         its partial folders are never read.
 
-A re-run on the same input finds no new lines and commits the same summary.
+A re-run on the same input finds no new lines and changes nothing.
+
+`compact_incremental_state` merges what all runs have stored into the folders of one
+run and commits it as the new beginning: runs before it are never read again.
 """
 
 from __future__ import annotations
@@ -42,24 +47,32 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("run", T.LongType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("high_water_us", T.LongType()),
+        T.StructField("holds_all", T.BooleanType()),
     ]
 )
 # Column types of the per-run state folders (run_id comes from the folder name).
 STATE_SCHEMAS = {
     "lines": "line_id bigint, shipped_at timestamp, run_id string",
     "pairs": "client_ip string, timestamp date, run_id string",
+    "requests": "line_id bigint, timestamp date, client_ip string, status_code bigint, response_size bigint, run_id string",
 }
 
 
 def _commits(spark: SparkSession, state_dir: str) -> list:
-    """Committed runs in order (one small row per run)."""
+    """Committed runs in order (one small row per run), from the last one that holds the state of all before it."""
     try:
         rows = spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(state_dir, "commits")).collect()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return []
         raise
-    return sorted(rows, key=lambda r: r["run"])
+    runs = sorted(rows, key=lambda r: r["run"])
+    return runs[max((k for k, r in enumerate(runs) if r["holds_all"]), default=0) :]
+
+
+def _commit(spark: SparkSession, state_dir: str, *record: int | str | bool | None) -> None:
+    row = spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)  # one file, which appears as a whole
+    row.write.mode("append").parquet(os.path.join(state_dir, "commits"))
 
 
 def _read_runs(spark: SparkSession, state_dir: str, kind: str, run_ids: list[str]) -> DataFrame | None:
@@ -112,8 +125,13 @@ def run_incremental_daily_traffic(
     new_ids.write.parquet(lines_path)
     taken = _read_runs(spark, state_dir, "lines", [run_id])
     earliest = taken.agg(F.unix_micros(F.min("shipped_at"))).first()[0]
+    if earliest is None and committed:
+        return read_summary(spark, state_dir)
     new_lines = lines.where(F.col("shipped_at") >= F.timestamp_micros(F.lit(earliest or 0)))
-    requests = parse_requests(new_lines).join(taken.select("line_id"), "line_id", "left_semi")
+    parsed = parse_requests(new_lines).join(taken.select("line_id"), "line_id", "left_semi")
+    parsed = parsed.select("line_id", "timestamp", "client_ip", "status_code", "response_size")
+    parsed.write.parquet(os.path.join(state_dir, "requests", f"run_id={run_id}"))
+    requests = _read_runs(spark, state_dir, "requests", [run_id])
 
     delta = requests.groupBy("timestamp").agg(
         F.count(F.lit(1)).alias("d_requests"),
@@ -177,7 +195,26 @@ def run_incremental_daily_traffic(
 
     newest = taken.agg(F.unix_micros(F.max("shipped_at")).alias("h")).first()["h"]
     high = max([t for t in (newest, last_high) if t is not None], default=None)
-    spark.createDataFrame([(run_no, run_id, high)], COMMIT_SCHEMA).write.mode("append").parquet(
-        os.path.join(state_dir, "commits")
-    )
+    _commit(spark, state_dir, run_no, run_id, high, False)
     return spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS)
+
+
+def compact_incremental_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Merge the stored state of all runs into one; return the summary, which stays the same.
+
+    Later runs go on from the merged state. A merge that stops before its commit
+    changes nothing, and merging again without new runs does nothing. Not to be run
+    at the same time as `run_incremental_daily_traffic`.
+    """
+    commits = _commits(spark, state_dir)
+    if len(commits) > 1:
+        run_id, runs = uuid.uuid4().hex, [c["run_id"] for c in commits]
+        _read_runs(spark, state_dir, "lines", runs).write.parquet(os.path.join(state_dir, "lines", f"run_id={run_id}"))
+        pairs = _read_runs(spark, state_dir, "pairs", runs)
+        # Few files for each date, and no date with very many clients in one task.
+        pairs = pairs.repartition("timestamp", F.expr("pmod(xxhash64(client_ip), 8)"))
+        pairs.write.partitionBy("timestamp").parquet(os.path.join(state_dir, "pairs", f"run_id={run_id}"))
+        summary = spark.read.parquet(os.path.join(state_dir, "summary", f"run_id={runs[-1]}"))
+        summary.write.parquet(os.path.join(state_dir, "summary", f"run_id={run_id}"))
+        _commit(spark, state_dir, commits[-1]["run"] + 1, run_id, commits[-1]["high_water_us"], True)
+    return read_summary(spark, state_dir)

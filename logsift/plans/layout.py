@@ -27,6 +27,11 @@ def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_access_lines(spark, table_path(tables_dir, "access_lines"))
 
 
+def visit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines of web shops, in the same layout as access_lines."""
+    return read_access_lines(spark, table_path(tables_dir, "visit_lines"))
+
+
 def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log_listing(spark, table_path(tables_dir, "log_files"))
 

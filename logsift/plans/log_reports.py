@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.requests import server_of
+from logsift.operators import addresses as ad
 from logsift.operators import analytics as an
 from logsift.operators import lines as ln
+from logsift.operators import outages as ou
+from logsift.operators import pages as pg
 from logsift.operators import sessions as ss
 from logsift.operators import sketches as sk
 from logsift.operators import validation as va
 from logsift.operators import visitors as vi
+from logsift.operators.funnel import conversion_funnel as conversion
+from logsift.operators.funnel import shop_steps
 from logsift.operators.parse import parse_numeric_fields, parse_request_date, parse_requests
 from logsift.operators.quantiles import approx_quantiles, nearest_rank_quantiles
-from logsift.plans.layout import access_lines, loaded_requests, log_files
+from logsift.plans.layout import access_lines, fresh_dir, loaded_requests, log_files, visit_lines
 
 
 def _requests(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -325,3 +330,53 @@ def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How visitors move from page to page."""
     requests = _requests(spark, tables_dir, keep=("log_file", "line_no"), dedupe=False, with_second=True)
     return vi.page_transitions(requests.select("line_id", "client_ip", "endpoint", "second", "log_file", "line_no").distinct())
+
+
+# --- visits to web shops ------------------------------------------------------------------
+
+
+def _visits(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame:
+    """The named columns of every request of the shops' logs, with its server and time, copies removed."""
+    requests = parse_requests(visit_lines(spark, tables_dir), keep=("log_file",), dedupe=False, with_second=True)
+    return requests.select("line_id", server_of("log_file").alias("server"), "second", *names).distinct()
+
+
+def error_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods with far more server errors than usual for that weekday and hour, to find outages."""
+    return ou.error_episodes(_visits(spark, tables_dir, "status_code"))
+
+
+def last_success_before_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each server error, when the same endpoint last worked, to tell lasting failures from passing ones."""
+    return ou.last_success_before_error(_visits(spark, tables_dir, "endpoint", "status_code"))
+
+
+def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop, how many visitors get from a product page to a finished order within an hour."""
+    return conversion(_visits(spark, tables_dir, "client_ip", "endpoint"), shop_steps())
+
+
+def peak_open_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop, the most sessions open at the same time and when, to plan capacity."""
+    requests = _visits(spark, tables_dir, "client_ip", "response_size").withColumn("instant", F.timestamp_seconds("second"))
+    return ss.peak_open_sessions(ss.client_sessions(requests, per=("server",)))
+
+
+def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages of the shops ranked by how strongly visitors' moves lead to them."""
+    requests = parse_requests(visit_lines(spark, tables_dir), keep=("log_file", "line_no"), dedupe=False, with_second=True)
+    requests = requests.select("line_id", "client_ip", "endpoint", "second", "log_file", "line_no").distinct()
+    return pg.page_importance(vi.page_transitions(requests), fresh_dir(spark, "page-importance"))
+
+
+# --- endpoints and addresses ----------------------------------------------------------------
+
+
+def endpoint_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoints that differ only in ids or names, grouped into templates such as /products/*."""
+    return pg.endpoint_templates(pg.template_endpoints(_columns(spark, tables_dir, "endpoint"), fresh_dir(spark, "endpoint-templates")))
+
+
+def busiest_address_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address ranges that send much of the traffic, to find networks to limit or block."""
+    return ad.busiest_address_ranges(_columns(spark, tables_dir, "client_ip"))

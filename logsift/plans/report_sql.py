@@ -529,8 +529,8 @@ SELECT server, earlier + 1 AS first_day, day - 1 AS last_day, day - earlier - 1
 FROM gaps WHERE day - earlier > 1
 """
 
-# Requests with their time in seconds since 1970.
-_TIMED = _PARSED + r"""
+# Requests with a readable time, `s` seconds after 1970.
+TIMED_REQUESTS = _PARSED + r"""
 , timed AS (
   SELECT parsed.*, CAST(epoch("timestamp") AS BIGINT) + 3600 * CAST(substr(t[4], 14, 2) AS INT)
          + 60 * CAST(substr(t[4], 17, 2) AS INT) + CAST(substr(t[4], 20, 2) AS INT)
@@ -540,7 +540,7 @@ _TIMED = _PARSED + r"""
 )
 """
 
-PEAK_RATE_PER_CLIENT = _TIMED + r"""
+PEAK_RATE_PER_CLIENT = TIMED_REQUESTS + r"""
 , rates AS (
   SELECT client_ip, s, count(*) OVER (PARTITION BY client_ip ORDER BY s RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING) AS n
   FROM timed
@@ -549,7 +549,7 @@ SELECT client_ip, n AS peak_requests, CAST(make_timestamp(s * 1000000) AS TIMEST
 FROM rates QUALIFY row_number() OVER (PARTITION BY client_ip ORDER BY n DESC, s) = 1
 """
 
-PAGE_STEPS = _TIMED + r"""
+PAGE_STEPS = TIMED_REQUESTS + r"""
 , steps AS (
   SELECT endpoint, s, lag(endpoint) OVER visit AS page, lag(s) OVER visit AS page_s
   FROM timed WHERE NOT regexp_matches(endpoint, '\.(jpg|png|css|js|ico)$')
@@ -714,3 +714,13 @@ SELECT "timestamp", sum(l)::BIGINT AS log_requests, sum(t)::BIGINT AS table_rows
        sum(m)::BIGINT AS missing_rows, sum(s)::BIGINT AS surplus_rows
 FROM sides GROUP BY 1
 """
+
+REQUEST_TABLE_AFTER_BACKFILL = _PARSED + f"""
+, logged AS (SELECT {_REQUEST_VALUES} FROM parsed), loaded AS (SELECT {_REQUEST_VALUES} FROM loaded_requests),
+missing("timestamp", client_ip, method, endpoint, status_code, response_size) AS (SELECT * FROM logged EXCEPT ALL SELECT * FROM loaded)
+SELECT client_ip, "timestamp", method, endpoint, status_code, response_size FROM loaded_requests
+UNION ALL
+SELECT client_ip, "timestamp", method, endpoint, CAST(status_code AS INT), CAST(response_size AS INT) FROM missing
+WHERE coalesce(length(client_ip) <= 50, true) AND coalesce(length(method) <= 10, true)
+  AND coalesce(status_code <= 2147483647, true) AND coalesce(response_size <= 2147483647, true)
+"""

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("access_lines", "log_files", "csv_lines", "loaded_requests")
+TABLES = ("access_lines", "log_files", "csv_lines", "loaded_requests", "visit_lines")
 
 
 def data_root() -> str:
