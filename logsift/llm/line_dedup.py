@@ -19,6 +19,7 @@ from logsift.llm.tables import read_table, saved
 
 PERCENT = 85
 MARKS = 2  # longs in the marks of a line
+FINE_MARKS = 16  # longs in the marks that are compared before the words are
 SAMPLE = 4000  # documents that tell how common words are, about
 CELLS = 1 << 20
 
@@ -152,13 +153,22 @@ def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
 
 
 def _similar(texts: pa.Array, others: pa.Array) -> list[bool]:
-    def words(column: pa.Array) -> Iterator[np.ndarray]:
+    """Which lines have an edit distance of at most (100 - PERCENT)% of the longer one's words."""
+
+    def words(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        lines, marks = [], []
         for block in blocks(column):
             starts, ends, first = word_spans(block)
             hashes = span_hashes(block.data, starts, ends, LOWER)
-            yield from (hashes[lo:hi].tolist() for lo, hi in zip(first[:-1], first[1:], strict=True))
+            lines += np.split(hashes, first[1:-1])
+            marks.append(parity_marks(hashes, first[:-1], FINE_MARKS))
+        return lines, np.concatenate(marks) if marks else np.empty((0, FINE_MARKS), np.int64)
 
-    return [100 * edit_distance(a, b) <= (100 - PERCENT) * max(len(a), len(b)) for a, b in zip(words(texts), words(others), strict=True)]
+    (ones, marks), (twos, marks2) = words(texts), words(others)
+    most = _most_edits(np.array([max(len(a), len(b)) for a, b in zip(ones, twos, strict=True)], np.int64))
+    # An edit changes two bits at most, so most pairs that differ too much need no closer look.
+    close = np.bitwise_count((marks ^ marks2).view(np.uint64)).sum(1) <= 2 * most
+    return [bool(c) and edit_distance(a.tolist(), b.tolist()) <= m for c, a, b, m in zip(close, ones, twos, most.tolist(), strict=True)]
 
 
 def texts_of_lines(wanted: DataFrame) -> DataFrame:
@@ -203,16 +213,17 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     shared = pairs.withColumn("weight", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("weight > 1")
     entries = shared.join(different.select(F.col("line").alias("key"), "size", "marks"), "key")
 
-    def texts(keys: DataFrame) -> DataFrame:
-        wanted = different.join(keys.toDF("line"), "line", "left_semi").groupBy("place.key")
-        wanted = wanted.agg(F.collect_list(F.struct("place.number", "line")).alias("wanted"))  # no more than a document has lines
-        wanted = rows.join(wanted, "key").select("text", F.col("wanted.number").alias("numbers"), F.col("wanted.line").alias("lines"))
-        return saved(texts_of_lines(wanted), "line-texts")
+    entries = saved(entries, "line-entries")
+    wanted = different.join(entries.select(F.col("key").alias("line")).distinct(), "line", "left_semi").groupBy("place.key")
+    wanted = wanted.agg(F.collect_list(F.struct("place.number", "line")).alias("wanted"))  # no more than a document has lines
+    wanted = rows.join(wanted, "key").select("text", F.col("wanted.number").alias("numbers"), F.col("wanted.line").alias("lines"))
+    texts = saved(texts_of_lines(wanted), "line-texts")
 
     def close(size: Column, other: Column, differing: Column) -> Column:  # an edit changes two bits at most
         return 100 * differing <= 2 * (100 - PERCENT) * F.greatest(size, other)
 
-    groups = connected_components(link_within_buckets(saved(entries, "line-entries"), texts, _similar, close, PERCENT, MARKS, rounds=2))
+    links = link_within_buckets(entries, lambda keys: texts.join(keys, "key", "left_semi"), _similar, close, PERCENT, MARKS, rounds=2)
+    groups = connected_components(links)
 
     places = different.join(groups, F.col("line") == F.col("node"), "left").select("line", "place", F.coalesce("component", "line").alias("group"))
     kept = places.groupBy("group").agg(F.min("place").alias("kept"))
