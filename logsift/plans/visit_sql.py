@@ -69,3 +69,13 @@ SELECT server, (SELECT count(*) FROM sessions WHERE sessions.server = opened.ser
        CAST(make_timestamp(a * 1000000) AS TIMESTAMP) AS peak_at
 FROM opened QUALIFY row_number() OVER (PARTITION BY server ORDER BY n DESC, a) = 1
 """
+
+ON_TIME_SESSIONS = _VISITS + r"""
+, shipped AS (SELECT DISTINCT line_id, shipped_at FROM visit_lines)
+, ev AS (SELECT client_ip, s, line_id, response_size FROM visits JOIN shipped USING (line_id) WHERE epoch_us(shipped_at) - s * 1000000 <= 3600000000)
+, marked AS (SELECT *, coalesce(s - lag(s) OVER w > 1800, true) AS starts FROM ev WINDOW w AS (PARTITION BY client_ip ORDER BY s, line_id))
+, numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY client_ip ORDER BY s, line_id ROWS UNBOUNDED PRECEDING) AS k FROM marked)
+SELECT client_ip, CAST(make_timestamp(min(s) * 1000000) AS TIMESTAMP) AS session_start, CAST(make_timestamp(max(s) * 1000000) AS TIMESTAMP) AS session_end,
+       count(*) AS requests, CAST(sum(response_size) AS BIGINT) AS total_bytes
+FROM numbered GROUP BY client_ip, k
+"""
