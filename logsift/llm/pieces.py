@@ -20,8 +20,6 @@ from logsift.llm.tables import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
 BATCH_BYTES = 1 << 20
-MOST_CACHED = 500_000
-_UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class CharacterMap:
@@ -92,7 +90,7 @@ class CharacterMap:
 
 
 class PieceEncoder:
-    """Encodes as the library does, word by word, and tells where each piece came from."""
+    """Encodes as the library does, and tells where each piece came from."""
 
     def __init__(self, model: bytes):
         proto = ModelProto.FromString(model)
@@ -106,22 +104,7 @@ class PieceEncoder:
         whole.normalizer_spec.name = "identity"
         for rule in ("add_dummy_prefix", "remove_extra_whitespaces", "escape_whitespaces"):
             setattr(whole.normalizer_spec, rule, False)
-        processor = SentencePieceProcessor(model_proto=whole.SerializeToString())
-        # Where no piece goes on after a word's end, words don't influence each other.
-        self.by_word = proto.normalizer_spec.escape_whitespaces and not any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
-
-        class Ids(dict):
-            def __init__(self, before: str):
-                self.before = before
-
-            def __missing__(self, word: str) -> bytes:
-                if len(self) >= MOST_CACHED:
-                    self.clear()
-                found = processor.encode(self.before + word)
-                self[word] = ids = struct.pack(f"<{len(found)}i", *found)
-                return ids
-
-        self.after_space, self.units = Ids(SPACE), Ids("")
+        self.processor = SentencePieceProcessor(model_proto=whole.SerializeToString())
 
     def normalise(self, text: bytes) -> tuple[str, np.ndarray]:
         """The text that pieces are cut from, and the place in `text` that each of its bytes, and its end, came from."""
@@ -150,20 +133,13 @@ class PieceEncoder:
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids, and the bytes of `text` at which pieces begin, with the end of the last one."""
         normal, source = self.normalise(text)
-        if not self.by_word:
-            ids = self.units[normal]
-        elif 2 * SPACE in normal:
-            ids = b"".join(map(self.units.__getitem__, _UNITS.findall(normal)))
-        else:
-            before, *words = normal.split(SPACE)
-            ids = b"".join([self.units[before], *map(self.after_space.__getitem__, words)])
-        ids = np.frombuffer(ids, "<i4")
+        ids = np.array(self.processor.encode(normal), "<i4")
         return ids, source[np.append(0, np.cumsum(self.sizes[ids]))]
 
 
 @lru_cache(maxsize=2)
 def _encoder(model: bytes) -> PieceEncoder:
-    """One encoder, with its cache, for all tasks of a Python worker."""
+    """One encoder for all tasks of a Python worker."""
     return PieceEncoder(model)
 
 
@@ -217,7 +193,9 @@ def decode_pieces(rows: DataFrame, model_file: str, ids: str = "ids") -> DataFra
     @F.arrow_udf(T.StringType())
     def decode(column: pa.Array) -> pa.Array:
         processor = _processor(model.value)
-        return pa.array([processor.decode(value.as_py() or []) for value in column], pa.string())
+        column = column.fill_null([])
+        values, ends = column.values.to_numpy(), column.offsets.to_numpy()
+        return pa.array([processor.decode(values[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
     return rows.withColumn("decoded", decode(ids))
 
