@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+import string
+import unicodedata
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logsift.llm.byte_hashes import mix
 from logsift.llm.tables import read_table, saved
 
 TRAINING_SENTENCES = 20_000  # of either label, about
@@ -28,13 +32,27 @@ SHARED_BY = 2  # toxic documents that a word must mark to count
 LONGEST = 20
 MOST_CACHED = 1_000_000
 
-_LETTERS = 27  # a to z, and one for all others
-_END = re.compile(r"[.!?]\s|\n")
+_CELL_BITS = 15  # subsequences are told apart by so many bits of a hash
+_FACTORS = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
+_END = re.compile(r"[.!?]\s|[。！？\n]")
+_ACCENTS = re.compile("[\u0300-\u036f]+")
+_UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]+")  # Chinese and Japanese
 _SPELLED = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
 
 
+def _syllables(run: re.Match[str]) -> str:
+    """Each two neighbours of a run of syllable signs as a word of its own, of four letters: a sign says as much as two letters."""
+    signs = [c + chr(0xF0000 + ord(c) % 0xFFFE) for c in unicodedata.normalize("NFC", run[0])]
+    return f" {' '.join(a + b for a, b in pairwise(signs)) or signs[0]} "
+
+
 def plain(text: str) -> str:
-    """The text in lower case, with s p e l l e d words joined."""
+    """The text in lower case, without accents, with s p e l l e d words joined.
+
+    Scripts without spaces are cut into overlapping pairs of signs.
+    """
+    if not text.isascii():
+        text = _UNSPACED.sub(_syllables, _ACCENTS.sub("", unicodedata.normalize("NFD", text)))
     return _SPELLED.sub(lambda m: m[0].replace(" ", ""), text.lower())
 
 
@@ -48,26 +66,26 @@ def sentences(text: str) -> Iterator[list[str]]:
 
 def _windows(word: str) -> list[str]:
     """The letters of a word; those of a very long one in overlapping parts."""
-    letters = "".join(filter(str.isalpha, word))
+    letters = "".join(c for c in word if c.isalpha() or c >= "\U000f0000")
     return [letters[k : k + LONGEST] for k in range(0, max(1, len(letters) - LONGEST // 2), LONGEST // 2)] if len(letters) > LONGEST else [letters]
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For words of one length: the number of each subsequence of ORDER letters, and the weights by how far they stretch.
+    """For words of one length: the cell of each subsequence of ORDER letters, and the weights by how far they stretch.
 
     The weights are scaled so that every word's subsequence vector has length 1.
     """
-    codes = np.frombuffer("".join(words).encode("ascii", "replace"), np.uint8).reshape(len(words), -1).astype(np.int64) - 97
-    codes[(codes < 0) | (codes > 25)] = 26
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1).astype(np.uint64)
     places = np.array(list(combinations(range(codes.shape[1]), ORDER)))
-    found = np.zeros((len(words), len(places)), np.int64)
-    for k in range(ORDER):
-        found = found * _LETTERS + codes[:, places[:, k]]
+    found = np.zeros((len(words), len(places)), np.uint64)
+    for k, factor in enumerate(_FACTORS):
+        found += (codes * factor)[:, places[:, k]]
+    found = (found >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
     weight = DECAY ** (places[:, -1] - places[:, 0] + 1.0)
     row = np.repeat(np.arange(len(words)), len(places))
-    cells, same = np.unique(found.ravel() + row * _LETTERS**ORDER, return_inverse=True)
+    cells, same = np.unique(found.ravel() + (row << _CELL_BITS), return_inverse=True)
     totals = np.bincount(same, np.tile(weight, len(words)))
-    norm = np.sqrt(np.bincount(cells // _LETTERS**ORDER, totals**2))
+    norm = np.sqrt(np.bincount(cells >> _CELL_BITS, totals**2))
     return found, weight / norm[:, None]
 
 
@@ -87,27 +105,70 @@ def kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
 
 def landmark_table(words: list[str]) -> np.ndarray:
     """The subsequence vectors of the landmarks, one in each column."""
-    table = np.zeros((_LETTERS**ORDER, len(words)), np.float32)
+    table = np.zeros((1 << _CELL_BITS, len(words)), np.float32)
     for k, word in enumerate(words):
         found, weight = subsequences([word])
         np.add.at(table[:, k], found[0], weight[0])
     return table
 
 
+def marking(toxic: np.ndarray, clean: np.ndarray, usual: np.ndarray | float) -> np.ndarray:
+    """Which words mark toxic documents.
+
+    `toxic` and `clean` count the documents of either label that have each word.
+    Where a word is in toxic documents with the chance `usual`, chance must give less
+    than one word like it among all.
+    """
+    times = np.maximum(toxic + clean, 1)
+    share, usual = toxic / times, np.clip(usual, 1e-12, 1 - 1e-12)
+    surprise = times * (share * np.log(np.maximum(share, 1e-12) / usual) + (1 - share) * np.log(np.maximum(1 - share, 1e-12) / (1 - usual)))
+    return (share > usual) & (surprise > np.log(len(toxic)))
+
+
+def marking_pairs(split: list[list[str]], documents: Iterable[int], toxic: Iterable[bool], odds: float = 1) -> frozenset[str]:
+    """The pairs of neighbouring words that mark toxic documents more than either word does.
+
+    `split` holds the words of sentences; each belongs to one of `documents`, with its
+    label. Where toxic documents have `odds` times as many of their sentences here as
+    clean ones, the difference is not held against a pair.
+    """
+    rows = [([w.strip(string.punctuation) for w in words], d, t) for words, d, t in zip(split, documents, toxic, strict=True)]
+
+    def count(units: Callable[[list[str]], Iterable[str]], label: bool) -> Counter[str]:
+        return Counter(unit for unit, _ in {(unit, d) for words, d, t in rows if t == label for unit in units(words)})
+
+    def joined(words: list[str]) -> Iterator[str]:
+        return (f"{a} {b}" for a, b in pairwise(words) if a and b and len(a) + len(b) <= LONGEST)
+
+    marks, spares = count(joined, True), count(joined, False)
+    pairs = sorted(marks.keys() | spares.keys())
+    if not pairs:
+        return frozenset()
+    single, other = count(iter, True), count(iter, False)
+    share = {w: n / (n + other[w]) for w, n in single.items()}
+    usual = [max(share.get(w, 0.0) for w in pair.split(" ")) for pair in pairs]
+    usual = odds * np.array(usual) / (1 + (odds - 1) * np.array(usual))
+    chosen = marking(np.array([marks[p] for p in pairs]), np.array([spares[p] for p in pairs]), usual)
+    return frozenset(np.array(pairs, object)[chosen])
+
+
+def units(words: list[str], pairs: frozenset[str]) -> set[str]:
+    """The words of a text, and those of the `pairs` that it has."""
+    found = set(words)
+    if not found.isdisjoint(pair.split(" ")[0] for pair in pairs):
+        found.update(pairs.intersection(map(" ".join, pairwise(w.strip(string.punctuation) for w in words))))
+    return found
+
+
 def choose_landmarks(words: list[str], excess: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> list[str]:
     """The words with the highest `excess`, and all others that mark toxic documents and are no variants of those chosen.
 
-    `toxic` and `clean` count the documents of either label that have each word. A
-    word marks toxic documents if it has so many of them that chance would give
-    less than one such word among all.
+    `toxic` and `clean` count the documents of either label that have each word.
     """
     order = np.lexsort((np.arange(len(words)), -excess))
     chosen = [words[k] for k in order[:LEAST_LANDMARKS]]
-    usual, times = toxic.sum() / (toxic.sum() + clean.sum()), np.maximum(toxic + clean, 1)
-    share = toxic / times
-    surprise = times * (share * np.log(np.maximum(share, 1e-12) / usual) + (1 - share) * np.log(np.maximum(1 - share, 1e-12) / max(1 - usual, 1e-12)))
-    marking = (share > usual) & (surprise > np.log(len(words)))
-    others = [words[k] for k in order[LEAST_LANDMARKS:] if marking[k]]
+    marks = marking(toxic, clean, toxic.sum() / (toxic.sum() + clean.sum()))
+    others = [words[k] for k in order[LEAST_LANDMARKS:] if marks[k]]
     if not others:
         return chosen
     covered = kernel(others, landmark_table(chosen)).max(1) >= VARIANT
@@ -119,6 +180,7 @@ def choose_landmarks(words: list[str], excess: np.ndarray, toxic: np.ndarray, cl
 
 
 class Model(NamedTuple):
+    pairs: frozenset[str]  # of neighbouring words that count as one more word
     landmarks: np.ndarray
     weights: np.ndarray  # of a word's kernel values
     offset: float
@@ -145,7 +207,7 @@ def _margins(model: Model) -> Callable[[list[str]], list[float]]:
     def margins(texts: list[str]) -> list[float]:
         out = []
         for lo in range(0, len(texts), 1000):
-            split = [set(plain(t).split()) for t in texts[lo : lo + 1000]]
+            split = [units(plain(t).split(), model.pairs) for t in texts[lo : lo + 1000]]
             every = set().union(*split)
             new = every.difference(known)
             if len(known) + len(new) > MOST_CACHED:
@@ -192,19 +254,22 @@ def train(labelled: DataFrame) -> Model | None:
     (`choose_landmarks`).
     """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(" ".join(s), *row[1:]) for row in zip(*(c.to_pylist() for c in batch.columns), strict=True) for s in sentences(row[0]) if s]
             kinds = pa.string(), pa.bool_(), pa.int64()
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["sentence", "toxic", "document"])
 
     labelled = labelled.select("text", "toxic", F.xxhash64("text").alias("document")).dropna()
-    found = labelled.mapInArrow(split, "sentence string, toxic boolean, document long")
+    found = labelled.mapInArrow(cut, "sentence string, toxic boolean, document long")
     counts = {row.toxic: row["count"] for row in found.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
-    rows = found.sampleBy("toxic", {t: min(1.0, TRAINING_SENTENCES / n) for t, n in counts.items()}, seed=2).toPandas()
-    parts = [{part for w in sentence.split() for part in _windows(w) if len(part) >= ORDER} for sentence in rows.sentence]
+    fractions = {t: min(1.0, TRAINING_SENTENCES / n) for t, n in counts.items()}
+    rows = found.sampleBy("toxic", fractions, seed=2).toPandas()
+    split = [sentence.split() for sentence in rows.sentence]
+    pairs = marking_pairs(split, rows.document, rows.toxic, max(1.0, fractions[True] / fractions[False]))
+    parts = [{part for unit in units(words, pairs) for part in _windows(unit) if len(part) >= ORDER} for words in split]
     words = sorted(set().union(*parts))
     if not words or rows.toxic.nunique() < 2:
         return None
@@ -233,7 +298,7 @@ def train(labelled: DataFrame) -> Model | None:
         grouped = [np.append(x[near], x[~near].sum()) for x in (weight, other)]
         weights = support_vectors(np.vstack([features[near], np.zeros(len(landmarks))]), *grouped)
         worth = features @ weights[:-1]
-    model = Model(table, (spread @ weights[:-1]).astype(np.float32), float(weights[-1]), 1.0, 0.0)
+    model = Model(pairs, table, (spread @ weights[:-1]).astype(np.float32), float(weights[-1]), 1.0, 0.0)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         margins = _margins(model)
@@ -249,7 +314,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
 
     A text is as toxic as its worst sentence, and that as its worst word: the one
     most alike, in its gapped subsequences of letters, to words that mark toxic
-    sentences. So inserted, dropped and spaced letters don't hide an insult. `labels` holds `key` and
+    sentences. So inserted, dropped and spaced letters don't hide an insult. Pairs of
+    neighbouring words that mark toxic sentences more than their words do count as
+    words too. Chinese and Japanese are read in pairs of signs. `labels` holds `key` and
     `toxic` (1 or 0, null for unknown); only documents for which `learn_from` holds
     are learnt from. Without both labels all scores are 0. Null and empty texts get
     the score of a text without any such word.

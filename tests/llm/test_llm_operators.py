@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -179,6 +180,46 @@ def test_many_unrelated_insults_are_learnt(spark):
     assert flagged == set(range(2000, 2040))
 
 
+@pytest.mark.parametrize(
+    ("letters", "insult", "disguised", "space"),
+    [("абвгдежзи", "клопунец", "клоопунец", " "), ("天地人山水火木金土日月星", "龍龜", "龍龜", ""), ("abcdefgh", "soft lamp", "soft lamp", " ")],
+)
+def test_insults_of_any_script_and_of_two_words_are_learnt(spark, letters, insult, disguised, space):
+    # Made-up sentences; the two words of the last insult are harmless apart.
+    draws = random.Random(9)
+    rows = []
+    for k in range(400):
+        line = ["".join(draws.choice(letters) for _ in range(5)) for _ in range(12)]
+        parts = insult.split(" ")
+        if k % 4 == 0:
+            line.insert(6, insult)
+        elif len(parts) > 1:
+            line[2:2], line[8:8] = parts[:1], parts[1:]
+        rows.append((k, space.join(line), int(k % 4 == 0)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    clean = [space.join("".join(draws.choice(letters) for _ in range(5)) for _ in range(8)) for _ in range(40)]
+    more = spark.createDataFrame([(1000, f"{clean[0]}{space}{disguised}."), *((2000 + k, t) for k, t in enumerate(clean))], "doc_id long, text string")
+    scored = toxicity.score_toxicity(labelled.select("doc_id", "text").union(more), labelled.select("doc_id", "toxic"))
+    flagged = {r.doc_id for r in scored.where("score >= 0.5").collect()}
+    assert flagged == {1000, *range(0, 400, 4)}
+
+
+def plain_kernel(a: str, b: str) -> float:
+    """The string kernel by its definition: all pairs of equal subsequences."""
+
+    def product(x: str, y: str) -> float:
+        found = [[(tuple(w[i] for i in p), p[-1] - p[0] + 1) for p in combinations(range(len(w)), toxicity.ORDER)] for w in (x, y)]
+        return sum(toxicity.DECAY ** (m + n) for s, m in found[0] for t, n in found[1] if s == t)
+
+    return (product(a, b) / (product(a, a) * product(b, b)) ** 0.5) ** toxicity.POWER
+
+
+def test_kernel_follows_its_definition():
+    names = ["banana", "bandana", "hello", "дурак", "погода", "abc", "aaaaaa"]
+    got = toxicity.kernel(names, toxicity.landmark_table(names))
+    assert got == pytest.approx(np.array([[plain_kernel(a, b) for b in names] for a in names]), abs=0.01)
+
+
 def test_cutoffs_spare_good_documents(spark, documents):
     assert quality.at_most(0, 100, 0.05) == pytest.approx(0.95**100)
     assert quality.at_most(2, 10, 0.5) == pytest.approx(56 / 1024)
