@@ -8,14 +8,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm.components import connected_components
 from logsift.llm.tables import read_table, saved
 
-TRAINING_VECTORS = 10_000  # about so many train the codebooks, whatever the number of vectors
-MOST_CENTRES = 128  # for each half; so the grid has at most 16,384 cells
+TRAINING_VECTORS = 20_000  # about so many train the codebooks, whatever the number of vectors
+MOST_CENTRES = 1024  # for each half; so the grid has at most a million cells
 CELL_VECTORS = 16  # wanted on average
 TARGET_RECALL = 0.98
 PART = 2_000  # vectors compared at once
@@ -28,6 +29,19 @@ class MultiIndex(NamedTuple):
     right: np.ndarray
     depth: int  # cells that a search visits
 
+    def _distances(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """Squared distances of both halves to their centres, but for a constant of each vector."""
+        half = self.left.shape[1]
+        return [(centres**2).sum(1) - 2 * part @ centres.T for part, centres in ((vectors[:, :half], self.left), (vectors[:, half:], self.right))]
+
+    def ranks(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells are nearer to each vector than the one given for it."""
+        left, right = self._distances(vectors)
+        row, (i, j) = np.arange(len(vectors)), np.divmod(cells, len(self.right))
+        reach = left[row, i] + right[row, j]
+        right.sort(axis=1)
+        return np.array([np.searchsorted(r, d - x).sum() for x, r, d in zip(left, right, reach, strict=True)])
+
     def nearest_cells(self, vectors: np.ndarray, depth: int | None = None) -> np.ndarray:
         """The cells of each vector, nearest first.
 
@@ -36,10 +50,8 @@ class MultiIndex(NamedTuple):
         only those pairs are compared.
         """
         depth = depth or self.depth
-        half = self.left.shape[1]
         near, order = [], []
-        for part, centres in ((vectors[:, :half], self.left), (vectors[:, half:], self.right)):
-            distance = (centres**2).sum(1) - 2 * part @ centres.T
+        for distance in self._distances(vectors):
             ranked = np.argsort(distance, axis=1, kind="stable")
             order.append(ranked)
             near.append(np.take_along_axis(distance, ranked, axis=1))
@@ -71,15 +83,15 @@ def train_index(sample: np.ndarray, centres: int, cosine: float, recall: float =
     draws = np.random.default_rng(11)
     centres = max(1, min(centres, len(sample)))
     half = max(1, sample.shape[1] // 2)
-    index = MultiIndex(_centres(sample[:, :half], centres, draws), _centres(sample[:, half:], centres, draws), centres * centres)
+    index = MultiIndex(_centres(sample[:, :half], centres, draws), _centres(sample[:, half:], centres, draws), 1)
     some = sample[draws.choice(len(sample), min(len(sample), 500), replace=False)]
     aside = draws.standard_normal(some.shape)
     aside -= (aside * some).sum(1, keepdims=True) * some
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     close = draws.uniform(cosine, 1, (len(some), 1))
-    cells = index.nearest_cells(close * some + np.sqrt(1 - close**2) * aside, 1)
-    ranks = (index.nearest_cells(some) == cells).argmax(1)
-    return index._replace(depth=int(np.quantile(ranks, recall, method="higher")) + 1)
+    cells = index.nearest_cells(close * some + np.sqrt(1 - close**2) * aside)[:, 0]
+    ranks = index.ranks(some, cells)
+    return index._replace(depth=min(int(np.quantile(ranks, recall, method="higher")) + 1, centres * centres))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -133,13 +145,14 @@ def group_near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embe
 
     Returns, for each row, `key` (long), n_links (other rows linked directly),
     component_id (the smallest key that links lead to) and kept (whether that is its
-    own). Vectors that are null, zero or of another length than most, and those
-    with null or non-finite components, link with nothing.
+    own). Vectors that are null or zero, and those with null or non-finite components,
+    link with nothing; others link with vectors of their length.
 
     Equal vectors are compared once. Codebooks for the two halves, trained on about
     TRAINING_VECTORS vectors, cut the space into a grid of cells; every vector is
     stored in its nearest cell and compared, in double precision, with all vectors
-    of the nearest cells up to a depth that meets TARGET_RECALL. Cells are compared
+    of the nearest cells up to a depth that meets TARGET_RECALL. Vectors of a length
+    that is not the most frequent one share one cell for each length. Cells are compared
     in parts of up to PART vectors, and no pairs are written out. Keys must differ.
     """
     spark = rows.sparkSession
@@ -153,24 +166,26 @@ def group_near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embe
     if usual is None:
         return alone
 
-    classes = classes.where(F.size("values") == usual["size"])
-    sample = classes.select("values").sample(min(1.0, TRAINING_VECTORS / usual.different), seed=3).collect() or classes.select("values").take(1)
+    length = usual["size"]
+    indexed = classes.where(F.size("values") == length).select("values")
+    sample = indexed.sample(min(1.0, TRAINING_VECTORS / usual.different), seed=3).collect() or indexed.take(1)
     units = np.array([row[0] for row in sample])
     units /= np.abs(units).max(1, keepdims=True)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     index = train_index(units, min(MOST_CENTRES, math.isqrt(usual.different // CELL_VECTORS) + 1), cosine)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            units = batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-            units = units / np.abs(units).max(1, keepdims=True)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
-            cells = index.nearest_cells(units).astype(np.int32)
-            packed = pa.array([u.tobytes() for u in units], pa.binary())
-            columns = [*batch.columns[:2], packed, pa.array(cells[:, 0]), pa.array(list(cells), pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "vector", "home", "cells"])
+        for part in (batch.slice(lo, PART) for batch in batches for lo in range(0, len(batch), PART)):
+            lengths = pc.list_value_length(part.column(2))
+            for size in pc.unique(lengths).to_pylist():
+                rows = part.filter(pc.equal(lengths, size))
+                units = rows.column(2).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+                units = units / np.abs(units).max(1, keepdims=True)
+                units /= np.linalg.norm(units, axis=1, keepdims=True)
+                cells = (index.nearest_cells(units) if size == length else np.full((len(rows), 1), -size)).astype(np.int32)
+                packed = pa.array([u.tobytes() for u in units], pa.binary())
+                columns = [*rows.columns[:2], packed, pa.array(cells[:, 0]), pa.array(list(cells), pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "vector", "home", "cells"])
 
     placed = classes.select("id", "copies", "values").mapInArrow(locate, "id long, copies long, vector binary, home int, cells array<int>")
     placed = saved(placed, "vector-cells")

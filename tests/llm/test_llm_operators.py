@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -39,6 +40,9 @@ def test_shards_are_even_and_hold_each_source_evenly(spark, documents):
     sizes = Counter(r.shard for r in rows)
     assert max(sizes.values()) - min(sizes.values()) <= 1
     for shard in range(8):
+        for source in ("a", "b", None):
+            share = sum(r.source == source for r in rows) / 8
+            assert abs(sum(r.shard == shard and r.source == source for r in rows) - share) < 2
         assert sorted(r.slot for r in rows if r.shard == shard) == list(range(sizes[shard]))
     assert sharding.interleave_into_shards(documents.limit(0)).count() == 0
 
@@ -74,6 +78,8 @@ def test_token_counts_and_packing_agree_with_the_library(documents):
             assert offset == end
             end += length
         assert end <= packing.CAPACITY
+    total = sum(length for pieces in places.values() for _, length in pieces)
+    assert len(places) <= total // packing.CAPACITY + 2
 
 
 def test_near_copies_are_grouped(documents):
@@ -84,6 +90,26 @@ def test_near_copies_are_grouped(documents):
     assert near_copies.group_near_copies(documents.limit(0)).count() == 0
 
 
+def test_near_copies_match_exact_similarities(spark):
+    draws = random.Random(21)
+    texts = [words(draws, draws.randint(30, 90)) for _ in range(60)]
+    for k in range(120):  # copies of copies, from nearly equal to too different
+        copy = list(texts[draws.randrange(len(texts))])
+        for place in draws.sample(range(len(copy)), draws.randint(0, 4)):
+            copy[place] = "other"
+        texts.append(copy)
+    sets = [{tuple(t[k : k + 4]) for k in range(len(t) - 3)} for t in texts]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    got = near_copies.group_near_copies(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert all(r.n_shingles == len(sets[r.doc_id]) for r in got)
+    assert sum(r.component_id == group[r.doc_id] for r in got) >= 0.97 * len(texts)
+    assert all(group[r.component_id] == group[r.doc_id] for r in got)
+
+
 def test_all_groups_of_one_bucket_are_found(spark):
     draws = random.Random(12)
     texts = {}
@@ -136,12 +162,20 @@ def test_vectors_match_brute_force(spark):
     base = draws.standard_normal((300, 8))
     vectors = np.concatenate([base, base[:40] + 0.1 * draws.standard_normal((40, 8)), base[:5]])
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [1.0])]
+    rows += [(904, [1.0, 2.0, 0.0]), (905, [1.0, 2.1, 0.0]), (906, [0.0, 0.0, 3.0]), (907, [1.0, 2.0])]  # of unusual lengths
     got = {r.vec_id: r for r in embedding_copies.group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = (units @ units.T >= 0.9).sum(1) - 1
     found = np.array([got[k].n_links for k in range(len(vectors))])
     assert (found <= links).all() and found.sum() >= 0.9 * links.sum()
     assert all(got[k].n_links == 0 and got[k].kept for k in (900, 901, 902, 903))
+    assert [(got[k].n_links, got[k].component_id) for k in (904, 905, 906, 907)] == [(1, 904), (1, 904), (0, 906), (0, 907)]
+    group = list(range(len(vectors)))  # by brute force
+    for a, b in zip(*np.nonzero(units @ units.T >= 0.9), strict=True):
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    assert np.mean([got[k].component_id == group[k] for k in range(len(vectors))]) >= 0.9
+    assert embedding_copies.group_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
 def test_chat_text_can_be_read_back(spark):
@@ -227,3 +261,27 @@ def test_cutoffs_spare_good_documents(spark, documents):
     rows = {r.doc_id: r for r in quality.judge_quality(documents, labels).collect()}
     assert len(rows) == 60 and all(r.kept != r.base_failed for r in rows.values())
     assert rows[0].n_words == rows[1].n_words == 0 and rows[0].base_failed
+
+
+def test_a_cutoff_is_certified_where_good_documents_allow_it(spark):
+    # Good documents hardly use symbols; a stratum with few labels proves nothing.
+    draws = random.Random(5)
+    rows = [(k, " ".join(words(draws, 30)), "en" if k < 1500 else "de") for k in range(1540)]
+    rows += [(k, " ".join(f"{w}$$" for w in words(draws, 30)), "en" if k % 2 else "de") for k in range(2000, 2020)]
+    labels = spark.createDataFrame([(k, 1) for k in range(1540)], "doc_id long, quality int")
+    got = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()
+    assert {r.doc_id for r in got if not r.kept} == set(range(2001, 2020, 2))
+
+
+def test_text_counts_match_plain_loops(spark):
+    draws = random.Random(6)
+    texts = [None, "", "\n\n", "a\u00a0b é$ <|x|>\r\nA"]
+    texts += ["".join(draws.choice(["ab", "é", "$", " ", " ", "\n", "\t", "|#"]) for _ in range(draws.randint(1, 120))) for _ in range(80)]
+    for r in quality.text_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        text = texts[r.doc_id] or ""
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(found[k : k + 8]) for k in range(len(found) - 7)]
+        repeated = {k + i for k, w in enumerate(windows) if windows.count(w) > 1 for i in range(8)}
+        want = len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated)
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
