@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from ipaddress import IPv4Address, IPv6Address, ip_address, ip_network
 
 import pyarrow as pa
@@ -18,8 +19,8 @@ PSEUDONYM_CHARS = 40
 HASH_BLOCK = 64  # bytes
 
 
-def ranges_of(text: str | None) -> list[str] | None:
-    """The ranges that an address lies in, from narrow to wide; None if it is none."""
+def packed(text: str | None) -> bytes | None:
+    """The 4 or 16 bytes of an address; None if it is none."""
     try:
         address: IPv4Address | IPv6Address = ip_address(text or "")
     except ValueError:
@@ -28,35 +29,44 @@ def ranges_of(text: str | None) -> list[str] | None:
         if address.scope_id is not None:
             return None
         address = address.ipv4_mapped or address
-    return [str(ip_network((int(address), length) if address.version == 4 else (address.packed, length), strict=False)) for length in RANGES[address.version]]
+    return address.packed
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def address_ranges(addresses: pa.Array) -> pa.Array:
-    return pa.array([ranges_of(a) for a in addresses.to_pylist()], pa.list_(pa.string()))
+@F.arrow_udf(T.BinaryType())
+def packed_addresses(addresses: pa.Array) -> pa.Array:
+    return pa.array(map(packed, addresses.to_pylist()), pa.binary())
 
 
-def busiest_address_ranges(requests: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
+def _range_text(start: bytes, place: int) -> str:
+    """The range at `place` of RANGES whose addresses begin with these bytes."""
+    version = 4 if 8 * len(start) == RANGES[4][place] else 6
+    return str(ip_network((start.ljust(4 if version == 4 else 16, b"\0"), RANGES[version][place])))
+
+
+def busiest_address_ranges(requests: DataFrame, work_dir: str, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """The address ranges that make `least_percent` of all requests without what narrower reported ranges explain.
 
     Returns address_range, requests (all in it) and remaining_requests (those in no narrower
-    reported range). Addresses are read once each, however often they ask. At most
+    reported range). The requests are read once: how many each address sent is written
+    below `work_dir`, and the ranges of each length are counted from that. At most
     100 / `least_percent` ranges are reported for each length, so they fit in every task.
     """
+    spark = requests.sparkSession
     counts = requests.groupBy("client_ip").agg(F.count(F.lit(1)).alias("n"))
-    clients = counts.select("n", address_ranges("client_ip").alias("ranges")).where("ranges is not null")
-    clients = clients.groupBy("ranges").agg(F.sum("n").alias("n")).withColumn("left", F.col("n"))
+    counts = counts.select(packed_addresses("client_ip").alias("address"), "n").where("address is not null")
+    path = os.path.join(work_dir, "addresses")
+    counts.write.parquet(path)
+    clients = spark.read.schema(counts.schema).parquet(path).withColumn("left", F.col("n"))
     total = clients.agg(F.sum("n")).first()[0] or 0
     reported = []
-    for place in range(len(RANGES[4])):
-        of_length = F.col("ranges")[place].alias("address_range")
-        sums = clients.groupBy(of_length).agg(F.sum("n").alias("requests"), F.sum("left").alias("remaining_requests"))
+    for place, (short, long) in enumerate(zip(*RANGES.values(), strict=True)):
+        start = F.substring("address", F.lit(1), F.when(F.length("address") == 4, short // 8).otherwise(long // 8))
+        sums = clients.groupBy(start.alias("start")).agg(F.sum("n").alias("requests"), F.sum("left").alias("remaining_requests"))
         found = sums.where((100 * F.col("remaining_requests") >= least_percent * total) & (F.col("remaining_requests") > 0)).collect()
-        reported += found
+        reported += [(_range_text(bytes(r.start), place), r.requests, r.remaining_requests) for r in found]
         if found:
-            explained = clients["ranges"][place].isin([r.address_range for r in found])
-            clients = clients.withColumn("left", F.when(explained, 0).otherwise(F.col("left")))
-    return requests.sparkSession.createDataFrame(reported, "address_range string, requests long, remaining_requests long")
+            clients = clients.withColumn("left", F.when(start.isin([r.start for r in found]), 0).otherwise(F.col("left")))
+    return spark.createDataFrame(reported, "address_range string, requests long, remaining_requests long")
 
 
 def pseudonym(text: Column, key: bytes) -> Column:

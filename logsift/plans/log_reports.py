@@ -379,4 +379,4 @@ def endpoint_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def busiest_address_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address ranges that send much of the traffic, to find networks to limit or block."""
-    return ad.busiest_address_ranges(_columns(spark, tables_dir, "client_ip"))
+    return ad.busiest_address_ranges(_columns(spark, tables_dir, "client_ip"), fresh_dir(spark, "busiest_address_ranges"))

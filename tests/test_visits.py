@@ -124,12 +124,12 @@ def test_endpoint_templates_equal_plain_code(spark, tmp_path):
     assert totals["/products/*/photos"][0] > 200 and sum(n for n, _ in totals.values()) == len(endpoints)
 
 
-def test_address_ranges_equal_plain_code(spark):
+def test_address_ranges_equal_plain_code(spark, tmp_path):
     draws = random.Random(11)
     clients = [f"10.{draws.randrange(3)}.{draws.randrange(40)}.{draws.randrange(250)}" for _ in range(900)] + ["192.0.2.7"] * 30 + ["::ffff:192.0.2.7"] * 5
     clients += [f"2001:DB8:{draws.randrange(3):x}:0:{draws.randrange(9)}::1" for _ in range(60)] + ["2001:db8::1"] * 20
     junk = ["-", "", "1.2.3", "01.2.3.4", "256.1.1.1", "fe80::1%eth0", "host"] * 20
-    got = addresses.busiest_address_ranges(spark.createDataFrame([(c,) for c in clients + junk], "client_ip string")).collect()
+    got = addresses.busiest_address_ranges(spark.createDataFrame([(c,) for c in clients + junk], "client_ip string"), str(tmp_path / "a")).collect()
     hosts = [getattr(a, "ipv4_mapped", None) or a for a in map(ip_address, clients)]
     open_hosts, want = set(range(len(hosts))), set()
     for level in range(4):
@@ -142,7 +142,21 @@ def test_address_ranges_equal_plain_code(spark):
                 want.add((str(network), len(inside), len(left)))
                 open_hosts -= set(inside)
     assert {tuple(r) for r in got} == want and len(want) > 5
-    assert addresses.busiest_address_ranges(spark.createDataFrame([("-",)], "client_ip string")).count() == 0
+    assert addresses.busiest_address_ranges(spark.createDataFrame([("-",)], "client_ip string"), str(tmp_path / "b")).count() == 0
+
+
+def test_address_ranges_read_the_requests_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    requests = spark.createDataFrame([("10.1.2.3",)] * 50 + [("10.1.9.9",)] * 50, "client_ip string").mapInArrow(counted, "client_ip string")
+    got = addresses.busiest_address_ranges(requests, str(tmp_path)).collect()
+    assert {tuple(r) for r in got} == {("10.1.2.3/32", 50, 50), ("10.1.9.9/32", 50, 50)}
+    assert reads.value == 100
 
 
 def test_shared_log_keeps_everything_but_addresses(spark, tables_dirs, tmp_path):
