@@ -20,8 +20,8 @@ from logsift.llm.tables import read_table, saved
 PERCENT = 85
 MARKS = 2  # longs in the marks of a line
 FINE_MARKS = 16  # longs in the marks that are compared before the words are
-SAMPLE = 4000  # documents that tell how common words are, about
 CELLS = 1 << 20
+COUNT_PARTS = 64  # in which counts are added up
 
 
 def _most_edits(size: np.ndarray) -> np.ndarray:
@@ -33,35 +33,57 @@ def _cells(words: np.ndarray) -> np.ndarray:
     return (words % np.uint64(CELLS)).astype(np.int64)
 
 
-def word_commonness(texts: DataFrame) -> np.ndarray:
-    """How common the words of each of CELLS cells are in a sample of the column `text`, from 0 to 255."""
+def _following(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of each pair of neighbours: the words at the places `first`, and those after them."""
+    return mix(words[first] + mix(words[first + 1]))
+
+
+def commonness(texts: DataFrame) -> np.ndarray:
+    """How common the words (row 0) and pairs of neighbouring words (row 1) of each of CELLS cells are in the column `text`, from 0 to 255.
+
+    Every text is counted. Tasks add up their counts first, so what they send does not
+    grow with their texts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros((2, CELLS), np.int64)
         for batch in batches:
             for block in blocks(batch.column(0)):
                 starts, ends, _ = word_spans(block)
-                cells, times = np.unique(_cells(span_hashes(block.data, starts, ends, LOWER)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(times)], ["cell", "times"])
+                words = span_hashes(block.data, starts, ends, LOWER)
+                np.add.at(times[0], _cells(words), 1)
+                np.add.at(times[1], _cells(_following(words, np.arange(len(words) - 1))), 1)
+        parts = [part.tobytes() for part in times.reshape(COUNT_PARTS, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(COUNT_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "times"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, times in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(times.as_buffer(), np.int64)
+        levels = [np.minimum(8 * np.log2(1 + times), 255).astype(np.uint8).tobytes() for times in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
-    sample = texts.select("text").sample(min(1.0, SAMPLE / max(texts.count(), 1)), seed=5)
-    found = sample.mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
-    out = np.zeros(CELLS, np.uint8)
-    out[found["cell"].to_numpy()] = np.minimum(8 * np.log2(1 + found["times"].to_numpy()), 255)
-    return out
+    counted = texts.select("text").mapInArrow(count, "part int, times binary").repartition("part")
+    found = {row.part: row.levels for row in counted.mapInArrow(add, "part int, levels binary").collect()}
+    return np.frombuffer(b"".join(found[k] for k in sorted(found)), np.uint8).reshape(2, -1) if found else np.zeros((2, CELLS), np.uint8)
 
 
-def rare_pairs(words: np.ndarray, first: np.ndarray, commonness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def rare_pairs(words: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each line, a run of word hashes that begins at `first`: its rarest pairs of neighbouring words, and how many they are.
 
     An edit breaks two pairs at most, or one if it inserts a word. So of one pair
     more than the allowed edits can break, one is left; and the rarest pair that two
     similar lines have in common is among those of both, whatever counts as rare.
+    Pairs that are common themselves come last (`commonness`): so a passage that many
+    different lines quote does not bring them together.
     """
     sizes = np.diff(np.append(first, len(words)))
     row = np.repeat(np.arange(len(first)), sizes)
     inner = np.flatnonzero(row[1:] == row[:-1])
-    common = commonness[_cells(words)].astype(np.uint64)
-    pairs = (common[inner] + common[inner + 1]) << np.uint64(54) | mix(words[inner] + mix(words[inner + 1])) >> np.uint64(10)
+    of_words, hashes = common[0][_cells(words)].astype(np.uint64), _following(words, inner)
+    order = of_words[inner] + of_words[inner + 1] + np.uint64(2) * common[1][_cells(hashes)]
+    pairs = order << np.uint64(54) | hashes >> np.uint64(10)
     row = row[inner]
     order = np.lexsort((pairs, row))
     pairs = pairs[order]
@@ -114,7 +136,7 @@ def number_lines(rows: DataFrame) -> DataFrame:
 
 def pair_lines(texts: DataFrame) -> DataFrame:
     """Hash and rare word pairs of each line of the column `text` in which a word may change."""
-    commonness = word_commonness(texts)
+    common = commonness(texts)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +144,7 @@ def pair_lines(texts: DataFrame) -> DataFrame:
                 editable = _most_edits(lines.size + 1) > 0
                 sizes, words = lines.size[editable], lines.words[np.repeat(editable, lines.size)]
                 if len(sizes):
-                    pairs, counts = rare_pairs(words, np.cumsum(sizes) - sizes, commonness)
+                    pairs, counts = rare_pairs(words, np.cumsum(sizes) - sizes, common)
                     pairs = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(pairs))
                     yield pa.RecordBatch.from_arrays([pa.array(lines.hash[editable]), pairs], ["line", "pairs"])
 

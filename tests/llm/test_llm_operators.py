@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logsift.llm import chat, embedding_copies, line_dedup, mixing, near_copies, packing, quality, sharding, token_counts, toxicity
@@ -125,6 +126,23 @@ def test_all_groups_of_one_bucket_are_found(spark):
     assert {(r.a, r.b) for r in links.collect()} == {(k + 1, k) for k in range(0, 80, 2)}
 
 
+def test_a_quoted_passage_brings_no_lines_together(spark):
+    draws = random.Random(15)
+    lines = [[f"w{draws.randrange(100)}" for _ in range(60)] for _ in range(300)]
+    for line in lines[:60]:  # the same ten words, rare elsewhere, inside lines that have nothing else in common
+        line[20:30] = [f"quoted{k}" for k in range(10)]
+    texts = spark.createDataFrame([(" ".join(line),) for line in lines], "text string")
+    shared = line_dedup.pair_lines(texts).select(F.explode("pairs").alias("pair")).groupBy("pair").count()
+    assert shared.agg(F.max("count")).first()[0] < 20
+
+
+def test_every_text_counts_for_how_common_words_are(spark):
+    levels = line_dedup.commonness(spark.range(6000).select(F.lit("two words").alias("text")))
+    assert levels.shape == (2, line_dedup.CELLS)
+    assert sorted(levels[0][levels[0] > 0]) == [int(8 * np.log2(6001))] * 2
+    assert levels[1].max() >= int(8 * np.log2(6001))
+
+
 def test_repeated_lines_stay_once(spark):
     line = " ".join(words(random.Random(1), 40))
     almost = line.rsplit(" ", 1)[0] + " other"
