@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17  # so that a block's hashes stay in a core's cache
 _BASE = 0x9E3779B97F4A7C15 | 5
 _WORD = (1 << 64) - 1
 

@@ -7,8 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +21,9 @@ MARKS = 2  # longs in the marks of a line
 FINE_MARKS = 16  # longs in the marks that are compared before the words are
 CELLS = 1 << 20
 COUNT_PARTS = 64  # in which counts are added up
+PART_ENTRIES = 1_000_000  # word pairs that are sorted together, about
+FILTER_BITS = 1 << 25
+DEALT_PAIRS = 1_000_000  # that a task holds before it deals them out
 
 
 def _most_edits(size: np.ndarray) -> np.ndarray:
@@ -101,6 +103,9 @@ class Lines(NamedTuple):
     hash: np.ndarray  # of the words and their order
     size: np.ndarray  # in words
     words: np.ndarray  # hashes of all words, one line after the other
+    data: np.ndarray  # bytes of the block
+    begin: np.ndarray  # of each line in `data`
+    end: np.ndarray
 
 
 def _lines(column: pa.Array) -> Iterator[Lines]:
@@ -108,6 +113,7 @@ def _lines(column: pa.Array) -> Iterator[Lines]:
         starts, ends, _ = word_spans(block)
         bounds = np.union1d(np.flatnonzero(block.data == 10) + 1, block.offsets[:-1])
         sizes = np.diff(np.append(np.searchsorted(starts, bounds), len(starts)))
+        stops = np.append(bounds[1:], len(block.data))[sizes > 0]
         bounds, sizes = bounds[sizes > 0], sizes[sizes > 0]
         if not len(sizes):
             continue
@@ -117,7 +123,7 @@ def _lines(column: pa.Array) -> Iterator[Lines]:
         begin = np.cumsum(sizes) - sizes
         place = (np.arange(len(words)) - np.repeat(begin, sizes)).astype(np.uint64)
         line = mix(np.add.reduceat(mix(words + mix(place)), begin)).view(np.int64)
-        yield Lines(row + block.row, breaks[bounds] - breaks[block.offsets[row]], line, sizes, words)
+        yield Lines(row + block.row, breaks[bounds] - breaks[block.offsets[row]], line, sizes, words, block.data, bounds, stops - (block.data[stops - 1] == 10))
 
 
 def number_lines(rows: DataFrame) -> DataFrame:
@@ -151,6 +157,64 @@ def pair_lines(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(scan, "line long, pairs array<long>")
 
 
+def shared_pairs(pairs: DataFrame, parts: int) -> DataFrame:
+    """Of the rows of `pair_lines`: each word pair (bucket) that different lines share, with each of those lines (key).
+
+    Most pairs are in one line only. So they travel as packed numbers, dealt by their
+    hash into `parts`, and only shared ones become rows.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def dealt() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).combine_chunks()
+            _, first = np.unique(table["line"].to_numpy(), return_index=True)  # copies of a line count once
+            table = table.take(pa.array(first))
+            column = table["pairs"].combine_chunks()
+            lines = np.repeat(table["line"].to_numpy(), column.value_lengths().to_numpy())
+            buckets = column.flatten().to_numpy()
+            part = (buckets.view(np.uint64) % np.uint64(parts)).astype(np.int32)
+            buckets = (buckets >> 32).astype(np.int32)  # enough within a part
+            order = np.argsort(part, kind="stable")
+            found, begin = np.unique(part[order], return_index=True)
+            packed = [pa.array([x.tobytes() for x in np.split(column[order], begin[1:])], pa.binary()) for column in (buckets, lines)]
+            return pa.RecordBatch.from_arrays([pa.array(found), *packed], ["part", "buckets", "lines"])
+
+        size = 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch.column(1).flatten())
+            if size >= DEALT_PAIRS:
+                yield dealt()
+                held, size = [], 0
+        if size:
+            yield dealt()
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[bytes, bytes]]] = {}
+        for batch in batches:
+            for part, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault(part, []).append(packed)
+        while held:
+            part, packed = held.popitem()
+            buckets, lines = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*packed, strict=True), (np.int32, np.int64), strict=True))
+            for distinct in (False, True):  # most go before copies of a line are looked for
+                order = np.lexsort((lines, buckets)) if distinct else np.argsort(buckets)
+                buckets, lines = buckets[order], lines[order]
+                if distinct:
+                    new = np.append(True, (buckets[1:] != buckets[:-1]) | (lines[1:] != lines[:-1]))[: len(lines)]
+                    buckets, lines = buckets[new], lines[new]
+                same = buckets[1:] == buckets[:-1]
+                shared = (np.append(same, False) | np.append(False, same))[: len(lines)]
+                buckets, lines = buckets[shared], lines[shared]
+            buckets = buckets + (np.int64(part) << 32)
+            for lo in range(0, len(lines), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(x[lo : lo + 100_000]) for x in (buckets, lines)], ["bucket", "key"])
+
+    return pairs.mapInArrow(deal, "part int, buckets binary, lines binary").repartition(parts, "part").mapInArrow(meet, "bucket long, key long")
+
+
 def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
     """Words to insert, delete or replace.
 
@@ -193,25 +257,46 @@ def _similar(texts: pa.Array, others: pa.Array) -> list[bool]:
     return [bool(c) and edit_distance(a.tolist(), b.tolist()) <= m for c, a, b, m in zip(close, ones, twos, most.tolist(), strict=True)]
 
 
-def texts_of_lines(wanted: DataFrame) -> DataFrame:
-    """Of rows (text, numbers, lines): key and text of the lines with the numbers given, whose hashes are `lines`."""
+def _filter_of(keys: DataFrame) -> np.ndarray:
+    """FILTER_BITS bits, of which each value of the column `key` sets one."""
+    found = keys.groupBy(F.expr(f"key >> 6 & {FILTER_BITS // 64 - 1}").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _passes(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which keys have their bit set: all that set one, and some others."""
+    return (bits[keys >> 6 & FILTER_BITS // 64 - 1] >> (keys & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
+def texts_of_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Key (hash) and text of the lines of the column `text` whose hashes are in the column `key` of `wanted`, and of a few others.
+
+    Tasks get a filter of fixed size, so no text travels to meet its hash. Lines of
+    equal words may come several times.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_filter_of(wanted))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, len(batch), 100):
-                part = batch.slice(lo, 100)
-                numbers, keys = part.column(1), part.column(2).flatten()
-                row = np.repeat(np.arange(len(part)), pc.list_value_length(numbers).to_numpy(zero_copy_only=False))
-                for block in blocks(part.column(0)):
-                    inside = (row >= block.row) & (row < block.row + len(block.offsets) - 1)
-                    breaks = np.flatnonzero(block.data == 10)
-                    begin, number = block.offsets[row[inside] - block.row], numbers.flatten().to_numpy()[inside]
-                    before = np.searchsorted(breaks, begin)
-                    starts = np.where(number == 0, begin, np.append(breaks, 0)[before + number - 1] + 1)
-                    ends = np.minimum(np.append(breaks, len(block.data))[before + number], block.offsets[row[inside] - block.row + 1])
-                    yield pa.RecordBatch.from_arrays([keys.filter(pa.array(inside)), joined(block.data, starts, ends)], ["key", "text"])
-
-    return wanted.select("text", "numbers", "lines").mapInArrow(cut, "key long, text string")
+            for lines in _lines(batch.column(0)):
+                chosen = np.flatnonzero(_passes(lines.hash, shared.value))
+                chosen = chosen[np.unique(lines.hash[chosen], return_index=True)[1]]
+                yield pa.RecordBatch.from_arrays([pa.array(lines.hash[chosen]), joined(lines.data, lines.begin[chosen], lines.end[chosen])], ["key", "text"])
+
+    return texts.select("text").mapInArrow(cut, "key long, text string")
+
+
+def with_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """One of the rows (key, text) for each of the `keys`; only texts that pass their filter are shuffled."""
+    shared = texts.sparkSession.sparkContext.broadcast(_filter_of(keys))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_passes(batch.column(0).to_numpy(), shared.value)))
+
+    return texts.mapInArrow(pick, texts.schema).join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -231,20 +316,16 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     marks = [F.min(f"mark{k}") for k in range(MARKS)]
     different = lines.groupBy("line").agg(F.min(F.struct("key", "number")).alias("place"), F.min("size").alias("size"), F.array(*marks).alias("marks"))
     different = saved(different, "different-lines")
-    pairs = pair_lines(rows).dropDuplicates(["line"]).select(F.col("line").alias("key"), F.explode("pairs").alias("bucket"))
-    shared = pairs.withColumn("weight", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("weight > 1")
-    entries = shared.join(different.select(F.col("line").alias("key"), "size", "marks"), "key")
-
+    words = different.agg(F.sum("size")).first()[0] or 0
+    shared = shared_pairs(pair_lines(rows), 1 + 2 * (100 - PERCENT) * words // (100 * PART_ENTRIES))
+    entries = shared.join(different.select(F.col("line").alias("key"), "size", "marks", F.lit(0).alias("weight")), "key")
     entries = saved(entries, "line-entries")
-    wanted = different.join(entries.select(F.col("key").alias("line")).distinct(), "line", "left_semi").groupBy("place.key")
-    wanted = wanted.agg(F.collect_list(F.struct("place.number", "line")).alias("wanted"))  # no more than a document has lines
-    wanted = rows.join(wanted, "key").select("text", F.col("wanted.number").alias("numbers"), F.col("wanted.line").alias("lines"))
-    texts = saved(texts_of_lines(wanted), "line-texts")
+    texts = saved(texts_of_lines(rows, entries), "line-texts")
 
     def close(size: Column, other: Column, differing: Column) -> Column:  # an edit changes two bits at most
         return 100 * differing <= 2 * (100 - PERCENT) * F.greatest(size, other)
 
-    links = link_within_buckets(entries, lambda keys: texts.join(keys, "key", "left_semi"), _similar, close, PERCENT, MARKS, rounds=2)
+    links = link_within_buckets(entries, lambda keys: with_keys(texts, keys), _similar, close, PERCENT, MARKS, rounds=2)
     groups = connected_components(links)
 
     places = different.join(groups, F.col("line") == F.col("node"), "left").select("line", "place", F.coalesce("component", "line").alias("group"))

@@ -20,7 +20,7 @@ def saved(rows: DataFrame, name: str, by: str | None = None) -> DataFrame:
     `by` reads no other rows.
     """
     path = fresh_dir(rows.sparkSession, name)
-    rows.write.parquet(path, partitionBy=by)
+    rows.write.parquet(path, partitionBy=by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

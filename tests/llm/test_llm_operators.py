@@ -153,6 +153,26 @@ def test_repeated_lines_stay_once(spark):
     assert line_dedup.edit_distance(a, b) == 2 and line_dedup.edit_distance(a, a) == 0 and line_dedup.edit_distance(a, a[:0]) == 5
 
 
+def test_shared_word_pairs_and_texts_of_lines_are_found_without_moving_the_rest(spark):
+    draws = random.Random(8)
+    lines = [" ".join(f"w{draws.randrange(60)}" for _ in range(draws.randint(7, 20))) for _ in range(200)]
+    texts = spark.createDataFrame([("\n".join(lines[k : k + 5]),) for k in range(0, 200, 4)] + [(None,), ("",)], "text string")  # every fifth line twice
+    pairs = line_dedup.pair_lines(texts).cache()
+    found: dict[int, set[int]] = {}
+    for row in pairs.collect():
+        for pair in row.pairs:
+            found.setdefault(pair, set()).add(row.line)
+    want = sorted(sorted(lines) for lines in found.values() if len(lines) > 1)
+    for parts in (1, 7):
+        buckets: dict[int, list[int]] = {}
+        for row in line_dedup.shared_pairs(pairs, parts).collect():
+            buckets.setdefault(row.bucket, []).append(row.key)
+        assert sorted(map(sorted, buckets.values())) == want
+    wanted = pairs.select(F.col("line").alias("key")).distinct().limit(20).cache()
+    got = line_dedup.with_keys(line_dedup.texts_of_lines(texts, wanted), wanted).collect()
+    assert len(got) == 20 and {r.text for r in got} <= set(lines) and {r.key for r in got} == {r.key for r in wanted.collect()}
+
+
 def test_all_similar_lines_are_found(spark):
     draws = random.Random(11)
     common = words(draws, 60)
