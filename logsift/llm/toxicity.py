@@ -30,7 +30,7 @@ DECAY = 0.5  # for each letter that it spans
 POWER = 2  # makes close words count more
 SHARED_BY = 2  # toxic documents that a word must mark to count
 LONGEST = 20
-MOST_CACHED = 1_000_000
+MOST_CACHED = 300_000
 
 _CELL_BITS = 15  # subsequences are told apart by so many bits of a hash
 _FACTORS = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
@@ -333,15 +333,17 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
         return documents.select(*others, F.lit(0.0).alias("score"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(T.DoubleType())  # so that the other columns, which may hold the texts again, stay where they are
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         margins = _margins(model)
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(others)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(map(model.score, margins(texts)), pa.float64())], [*others, "score"])
+            found = []
+            for lo in range(0, len(batch), 1000):
+                found += map(model.score, margins([t or "" for t in batch.slice(lo, 1000).to_pylist()]))
+            yield pa.array(found, pa.float64())
 
-    schema = T.StructType([*documents.select(*others).schema, T.StructField("score", T.DoubleType())])
-    return documents.select(*others, text).mapInArrow(score, schema)
+    return documents.select(*others, score(text).alias("score"))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
