@@ -20,6 +20,8 @@ from logsift.llm.tables import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
 BATCH_BYTES = 1 << 20
+MOST_REMEMBERED = 3_000_000  # characters of the words whose pieces an encoder remembers, about
+_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class CharacterMap:
@@ -90,7 +92,11 @@ class CharacterMap:
 
 
 class PieceEncoder:
-    """Encodes as the library does, and tells where each piece came from."""
+    """Encodes as the library does, and tells where each piece came from.
+
+    Pair merges never leave a word if no piece holds a space after another character.
+    Then each word is encoded once and remembered.
+    """
 
     def __init__(self, model: bytes):
         proto = ModelProto.FromString(model)
@@ -105,6 +111,9 @@ class PieceEncoder:
         for rule in ("add_dummy_prefix", "remove_extra_whitespaces", "escape_whitespaces"):
             setattr(whole.normalizer_spec, rule, False)
         self.processor = SentencePieceProcessor(model_proto=whole.SerializeToString())
+        self.by_word = proto.trainer_spec.model_type == proto.trainer_spec.BPE and not any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
+        self.known: dict[str, bytes] = {}
+        self.remembered = 0
 
     def normalise(self, text: bytes) -> tuple[str, np.ndarray]:
         """The text that pieces are cut from, and the place in `text` that each of its bytes, and its end, came from."""
@@ -130,10 +139,34 @@ class PieceEncoder:
             source = source[: len(normal.encode()) + 1]
         return normal, source
 
+    def _remember(self, words: set[str]) -> None:
+        """Encode words in one go."""
+        # One without a space can only begin a text, and spaces alone only end it.
+        words = sorted(words, key=lambda w: (w[0] == SPACE) + (w[-1] == SPACE))
+        text = "".join(words)
+        ids = np.array(self.processor.encode(text), "<i4")
+        ends = np.cumsum([len(w.encode()) for w in words])
+        ends = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()
+        data = ids.tobytes()
+        self.known.update((word, data[lo:hi]) for word, lo, hi in zip(words, [0, *ends[:-1]], ends, strict=True))
+        self.remembered += len(text)
+
+    def pieces(self, normal: str) -> np.ndarray:
+        """Piece ids of a text that `normalise` gave."""
+        if not self.by_word:
+            return np.array(self.processor.encode(normal), "<i4")
+        if self.remembered > MOST_REMEMBERED:
+            self.known.clear()
+            self.remembered = 0
+        words = _WORD.findall(normal)
+        if new := set(words).difference(self.known):
+            self._remember(new)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
+
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids, and the bytes of `text` at which pieces begin, with the end of the last one."""
         normal, source = self.normalise(text)
-        ids = np.array(self.processor.encode(normal), "<i4")
+        ids = self.pieces(normal)
         return ids, source[np.append(0, np.cumsum(self.sizes[ids]))]
 
 

@@ -83,6 +83,26 @@ def test_pieces_equal_the_library(model_file, rule, trim):
                 assert text.encode()[offsets[k] : offsets[k + 1]].decode() == piece.surface
 
 
+def test_each_word_is_encoded_once(model_file, monkeypatch):
+    with open(model_file, "rb") as file:
+        encoder = pieces.PieceEncoder(file.read())
+    library, seen = encoder.processor, []
+
+    class Watched:
+        def encode(self, text):
+            seen.append(text)
+            return library.encode(text)
+
+    encoder.processor = Watched()
+    for text in ("one river, one bridge", "bridge one river,", "one", "river, one"):
+        ids, _ = encoder.encode(text.encode())
+        assert ids.tolist() == library.encode(encoder.normalise(text.encode())[0])
+    assert sorted("".join(seen).split(pieces.SPACE)) == ["", "bridge", "one", "river,"]
+    monkeypatch.setattr(pieces, "MOST_REMEMBERED", 10)
+    encoder.encode(b"sea")
+    assert list(encoder.known) == ["▁sea"]
+
+
 def test_texts_survive_encoding_and_decoding(spark, model_file):
     rows = [(k, text, "x") for k, text in enumerate([None, *odd_texts()[:200], "long " * 100_000])]
     encoded = pieces.encode_pieces(spark.createDataFrame(rows, "doc_id long, text string, decoded string"), model_file)
