@@ -31,6 +31,8 @@ POWER = 2  # makes close words count more
 SHARED_BY = 2  # toxic documents that a word must mark to count
 LONGEST = 20
 MOST_CACHED = 300_000
+TEXTS_AT_ONCE = 500
+SUBSEQUENCES_AT_ONCE = 1 << 19  # so that a task's arrays stay small
 
 _CELL_BITS = 15  # subsequences are told apart by so many bits of a hash
 _FACTORS = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
@@ -94,7 +96,7 @@ def kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
     out = np.zeros((len(words), landmarks.shape[1]), np.float32)
     sizes = np.array([len(w) for w in words])
     for size in np.unique(sizes[sizes >= ORDER]):
-        for rows in np.array_split(at := np.flatnonzero(sizes == size), len(at) // 4096 + 1):
+        for rows in np.array_split(at := np.flatnonzero(sizes == size), len(at) * math.comb(int(size), ORDER) // SUBSEQUENCES_AT_ONCE + 1):
             found, weight = subsequences([words[k] for k in rows])
             total = np.zeros((len(rows), landmarks.shape[1]), np.float32)
             for k in range(found.shape[1]):
@@ -206,8 +208,8 @@ def _margins(model: Model) -> Callable[[list[str]], list[float]]:
 
     def margins(texts: list[str]) -> list[float]:
         out = []
-        for lo in range(0, len(texts), 1000):
-            split = [units(plain(t).split(), model.pairs) for t in texts[lo : lo + 1000]]
+        for lo in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [units(plain(t).split(), model.pairs) for t in texts[lo : lo + TEXTS_AT_ONCE]]
             every = set().union(*split)
             new = every.difference(known)
             if len(known) + len(new) > MOST_CACHED:
@@ -303,7 +305,8 @@ def train(labelled: DataFrame) -> Model | None:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         margins = _margins(model)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(margins(batch.column(0).to_pylist()), pa.float64()), batch.column(1)], ["margin", "toxic"])
+            found = [m for lo in range(0, len(batch), TEXTS_AT_ONCE) for m in margins(batch.column(0).slice(lo, TEXTS_AT_ONCE).to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column(1)], ["margin", "toxic"])
 
     measured = labelled.select("text", "toxic").mapInArrow(measure, "margin double, toxic boolean").toPandas()
     return model._replace(**dict(zip(("slope", "shift"), fit_scores(measured.margin.to_numpy(), measured.toxic.to_numpy(bool)), strict=True)))
@@ -339,8 +342,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
         margins = _margins(model)
         for batch in batches:
             found = []
-            for lo in range(0, len(batch), 1000):
-                found += map(model.score, margins([t or "" for t in batch.slice(lo, 1000).to_pylist()]))
+            for lo in range(0, len(batch), TEXTS_AT_ONCE):
+                found += map(model.score, margins([t or "" for t in batch.slice(lo, TEXTS_AT_ONCE).to_pylist()]))
             yield pa.array(found, pa.float64())
 
     return documents.select(*others, score(text).alias("score"))

@@ -292,6 +292,22 @@ def test_kernel_follows_its_definition():
     assert got == pytest.approx(np.array([[plain_kernel(a, b) for b in names] for a in names]), abs=0.01)
 
 
+def test_many_long_words_are_compared_in_small_parts(monkeypatch):
+    whole, sizes = toxicity.subsequences, []
+
+    def watched(words):
+        found, weight = whole(words)
+        sizes.append(found.size)
+        return found, weight
+
+    words = [f"{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{'river' * 3}{chr(97 + k // 676)}xy" for k in range(2000)]
+    table = toxicity.landmark_table(["riverriver"])
+    alone = [toxicity.kernel([word], table)[0, 0] for word in words[::500]]
+    monkeypatch.setattr(toxicity, "subsequences", watched)
+    assert np.allclose(toxicity.kernel(words, table)[::500, 0], alone)
+    assert max(sizes) < 600_000 < sum(sizes)
+
+
 def test_cutoffs_spare_good_documents(spark, documents):
     assert quality.at_most(0, 100, 0.05) == pytest.approx(0.95**100)
     assert quality.at_most(2, 10, 0.5) == pytest.approx(56 / 1024)
