@@ -44,6 +44,12 @@ def test_peak_rate_ends_before_the_sixtieth_second(spark):
     assert peaks == {"192.0.2.1": (3, "2024-03-01 09:00:50"), "192.0.2.2": (1, "2024-03-05 09:00:00")}
 
 
+def test_filters_on_the_second_do_not_split_lines_again(spark):
+    requests = parse_requests(_log(spark), with_second=True, dedupe=False).where("second is not null and second > line_id")
+    plan = requests._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_page_transitions(spark):
     # Requests made up for the test: a reload, a page just within and one just beyond 30 minutes, an asset, an unreadable time.
     rows = [(1, "a", "/x", 10), (2, "a", "/x", 10), (3, "a", "/y.css", 20), (4, "a", "/y", 1810), (5, "a", "/x", 3611), (6, "b", "/y", 11), (7, "b", "/x", None)]
