@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+from logsift.llm.worker_memory import kept_by_worker
+
 #: The characters with the Unicode property White_Space, as a regular-expression class.
 SPACES = r"\t-\r \x85\xa0  -     　"
 #: A run of other characters with the space before it, or white space as byte-level tokenizers cut it.
@@ -96,7 +97,7 @@ def _byte_slices(text: bytes) -> Iterable[bytes]:
     yield text[lo:]
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def word_encoder(definition: str) -> WordEncoder:
     """One encoder for all tasks of a Python worker."""
     return WordEncoder(definition)

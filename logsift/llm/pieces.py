@@ -6,7 +6,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from logsift.llm.tables import read_table
+from logsift.llm.worker_memory import kept_by_worker
 
 SPACE = "▁"  # stands for a space inside pieces
 BATCH_BYTES = 1 << 20
@@ -170,13 +170,13 @@ class PieceEncoder:
         return ids, source[np.append(0, np.cumsum(self.sizes[ids]))]
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _encoder(model: bytes) -> PieceEncoder:
     """One encoder for all tasks of a Python worker."""
     return PieceEncoder(model)
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import types as T
 
 from logsift.llm.encoding import PIECE, TokenCounter, slices
 from logsift.llm.tables import read_table
+from logsift.llm.worker_memory import kept_by_worker
 
 SAMPLE_ROWS = 4_000
 SAMPLE_TASKS = 8
@@ -37,7 +37,7 @@ def frequent_pieces(rows: DataFrame, text: str) -> list[str]:
     return sorted({row.piece for row in sample.mapInArrow(count, "piece string").collect()})
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _counter(definition: str, pieces: tuple[str, ...], lengths: tuple[int, ...]) -> TokenCounter:
     """One counter, with its cache, for all tasks of a Python worker."""
     return TokenCounter(definition, dict(zip(pieces, lengths, strict=True)))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from logsift.llm.byte_hashes import mix
 from logsift.llm.tables import read_table, saved
+from logsift.llm.worker_memory import release_kept
 
 TRAINING_SENTENCES = 20_000  # of either label, about
 TRAINING_DOCUMENTS = 8_000  # about so many labelled documents are learnt from
@@ -204,6 +205,7 @@ class Model(NamedTuple):
 
 def _margins(model: Model) -> Callable[[list[str]], list[float]]:
     """Finds the most toxic word of texts, and remembers words."""
+    release_kept()
     known: dict[str, float] = {}
 
     def margins(texts: list[str]) -> list[float]:

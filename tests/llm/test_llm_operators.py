@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
@@ -13,8 +14,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
-from logsift.llm import chat, embedding_copies, line_dedup, mixing, near_copies, packing, quality, sharding, token_counts, toxicity
+from logsift.llm import chat, embedding_copies, encoding, line_dedup, mixing, near_copies, packing, quality, sharding, token_counts, toxicity
 
 DOCUMENT = "doc_id long, text string, lang string, source string, size long"
 
@@ -228,6 +230,19 @@ def test_chat_text_can_be_read_back(spark):
         assert learned == [text for role, text in want if role == b"assistant"]
 
 
+def test_toxicity_scoring_releases_what_other_operators_remember():
+    def remembers() -> int:  # counts what is alive, not what is referred to by the cache
+        return sum(isinstance(x, encoding.WordEncoder | encoding.TokenCounter) for x in gc.get_objects())
+
+    gc.collect()
+    before, definition = remembers(), Tokenizer(WordLevel({"a": 0}, unk_token="a")).to_str()
+    encoding.word_encoder(definition)
+    token_counts._counter(definition, (), ())
+    assert remembers() == before + 2
+    toxicity._margins(toxicity.Model(frozenset(), toxicity.landmark_table(["insult"]), np.ones(1, np.float32), 0.0, 1.0, 0.0))
+    assert remembers() <= before
+
+
 def test_toxic_words_are_learnt_and_found_when_disguised(spark):
     # Made-up sentences with a made-up insult.
     draws = random.Random(7)
